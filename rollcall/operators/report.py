@@ -28,35 +28,48 @@ from rollcall.operators.core import broadcast_if_small, contract_columns, distin
 LABELS = ("semester_id", "week_id")
 
 
+def _presence(attendance: DataFrame) -> tuple[F.Column, F.Column]:
+    """(present, absent) predicates; an ODS frame already carries the flag as a boolean."""
+    if dict(attendance.dtypes).get("is_present") == "boolean":
+        flag = F.col("is_present")
+        return F.coalesce(flag, F.lit(True)), F.coalesce(~flag, F.lit(False))
+    return is_present(), is_absent()
+
+
 def attendance_cells(attendance: DataFrame, labels: Sequence[str] = LABELS,
-                     keep_null_enrollment: bool = False) -> DataFrame:
+                     keep_null_enrollment: bool = False, assume_distinct: bool = False) -> DataFrame:
     """Distinct attendance rows counted per enrollment and filled labels.
 
-    Columns: enrollment_id, *labels, present_rows, absent_rows, total_rows.
+    Columns: enrollment_id, *labels, present_rows, absent_rows, total_rows. With
+    ``assume_distinct`` the input is an ODS table, deduplicated before its flag was coerced,
+    whose rows must all count even where coercion made two of them equal.
     """
-    att = contract_columns(distinct_rows(attendance), "attendance")
+    att = attendance if assume_distinct else distinct_rows(attendance)
+    att = contract_columns(att, "attendance")
     if not keep_null_enrollment:
         att = att.where(F.col("enrollment_id").isNotNull())
+    present, absent = _presence(att)
     return att.groupBy("enrollment_id", *[filled_label(c).alias(c) for c in labels]).agg(
-        F.count_if(is_present()).alias("present_rows"),
-        F.count_if(is_absent()).alias("absent_rows"),
+        F.count_if(present).alias("present_rows"),
+        F.count_if(absent).alias("absent_rows"),
         F.count(F.lit(1)).alias("total_rows"),
     )
 
 
 def enrollment_course_map(enrollments: DataFrame, courses: DataFrame | None,
                           enrollment_columns: Sequence[str] = (),
-                          named_only: bool = True) -> DataFrame:
+                          named_only: bool = True, assume_distinct: bool = False) -> DataFrame:
     """One row per matching (distinct enrollment row, distinct course row) pair.
 
     Columns: enrollment_id, *enrollment_columns, and course_id/course_name when ``courses`` is
     given. Duplicated keys are kept on purpose: they multiply report rows.
     """
-    enr = contract_columns(distinct_rows(enrollments), "enrollments").where(
+    dedup = (lambda df: df) if assume_distinct else distinct_rows
+    enr = contract_columns(dedup(enrollments), "enrollments").where(
         F.col("enrollment_id").isNotNull())
     if courses is None:
         return enr.select("enrollment_id", *enrollment_columns)
-    crs = contract_columns(distinct_rows(courses), "courses")
+    crs = contract_columns(dedup(courses), "courses")
     if named_only:
         crs = crs.where(F.col("course_name").isNotNull())
     crs = broadcast_if_small(crs)
@@ -66,15 +79,17 @@ def enrollment_course_map(enrollments: DataFrame, courses: DataFrame | None,
 
 def report_input_counts(attendance: DataFrame, enrollments: DataFrame, courses: DataFrame | None,
                         by: Sequence[str], labels: Sequence[str] = LABELS,
-                        enrollment_columns: Sequence[str] = ()) -> DataFrame:
+                        enrollment_columns: Sequence[str] = (),
+                        assume_distinct: bool = False) -> DataFrame:
     """present_rows, absent_rows and total_rows of the report input grouped by ``by``.
 
     ``by`` may name filled labels, enrollment columns (``student_id``), ``course_id``,
     ``course_name`` and ``enrollment_id``. With ``courses=None`` the input stops after the
     enrollment join.
     """
-    cells = attendance_cells(attendance, labels)
-    mapping = enrollment_course_map(enrollments, courses, enrollment_columns)
+    cells = attendance_cells(attendance, labels, assume_distinct=assume_distinct)
+    mapping = enrollment_course_map(enrollments, courses, enrollment_columns,
+                                    assume_distinct=assume_distinct)
     joined = cells.join(mapping, "enrollment_id")
     return joined.groupBy(*by).agg(
         F.sum("present_rows").alias("present_rows"),
@@ -83,14 +98,19 @@ def report_input_counts(attendance: DataFrame, enrollments: DataFrame, courses:
     )
 
 
-def weekly_counts(attendance: DataFrame, enrollments: DataFrame, courses: DataFrame) -> DataFrame:
-    return report_input_counts(attendance, enrollments, courses, REPORT_KEYS)
+def weekly_counts(attendance: DataFrame, enrollments: DataFrame, courses: DataFrame,
+                  assume_distinct: bool = False) -> DataFrame:
+    return report_input_counts(attendance, enrollments, courses, REPORT_KEYS,
+                               assume_distinct=assume_distinct)
 
 
 def weekly_attendance_report(attendance: DataFrame, enrollments: DataFrame,
-                             courses: DataFrame) -> DataFrame:
-    """Attendance percentage per (semester_id, week_id, course_name), rounded half to even."""
-    return weekly_counts(attendance, enrollments, courses).select(
+                             courses: DataFrame, assume_distinct: bool = False) -> DataFrame:
+    """Attendance percentage per (semester_id, week_id, course_name), rounded half to even.
+
+    ``assume_distinct`` marks ODS inputs (already deduplicated, flag already boolean).
+    """
+    return weekly_counts(attendance, enrollments, courses, assume_distinct).select(
         *REPORT_KEYS, rounded_percentage("present_rows", "total_rows").alias("attendance_pct"))
 
 

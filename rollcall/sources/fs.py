@@ -50,3 +50,9 @@ def delete_own_folder(spark: SparkSession, path: str) -> None:
 def mkdirs(spark: SparkSession, path: str) -> None:
     fs, hpath = _fs_and_path(spark, path)
     fs.mkdirs(hpath)
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with scheme and authority, as listings report it."""
+    fs_, hpath = _fs_and_path(spark, path)
+    return fs_.makeQualified(hpath).toString().rstrip("/")
