@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.entities import REQUIRED_COLUMNS
@@ -44,12 +44,30 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     return df
 
 
+def presence_rule(df: DataFrame, flag: str = "is_present") -> tuple[Column, Column]:
+    """(present, absent) predicates for the flag, following its type as typed from the file.
+
+    Numeric: 0 is absent, anything else (missing included) present. Boolean: false is absent,
+    missing is present. Text (any other content): every row is present, 'no' and '0'
+    included - the lenient rule taken over unchanged; use strict mode to reject such input.
+    """
+    kind = dict(df.dtypes).get(flag)
+    c = F.col(flag)
+    if kind == "boolean":
+        return F.coalesce(c, F.lit(True)), F.coalesce(~c, F.lit(False))
+    if kind == "string":
+        return F.lit(True), F.lit(False)
+    return is_present(flag), F.coalesce(c == 0, F.lit(False))
+
+
 def coerce_flag(attendance: DataFrame, flag: str = "is_present") -> DataFrame:
-    """ODS attendance: distinct rows, then the flag as a boolean where only 0 is false.
+    """ODS attendance: distinct rows, then the flag as a boolean by :func:`presence_rule`.
 
     Deduplication comes first, so rows differing only in 1 and 2 both survive and become equal.
     """
-    return distinct_rows(attendance).withColumn(flag, is_present(flag))
+    distinct = distinct_rows(attendance)
+    present, _ = presence_rule(distinct, flag)
+    return distinct.withColumn(flag, present)
 
 
 def strict_coerce_flag(attendance: DataFrame, flag: str = "is_present") -> DataFrame:

@@ -21,21 +21,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollcall.entities import REPORT_KEYS
-from rollcall.functions import (filled_label, is_absent, is_present, percentage,
-                                rounded_percentage)
-from rollcall.operators.core import broadcast_if_small, contract_columns, distinct_rows
+from rollcall.functions import filled_label, percentage, rounded_percentage
+from rollcall.operators.core import (broadcast_if_small, contract_columns, distinct_rows,
+                                    presence_rule)
 
 LABELS = ("semester_id", "week_id")
 
 
-def _presence(attendance: DataFrame) -> tuple[F.Column, F.Column]:
-    """(present, absent) predicates; an ODS frame already carries the flag as a boolean."""
-    if dict(attendance.dtypes).get("is_present") == "boolean":
-        flag = F.col("is_present")
-        return F.coalesce(flag, F.lit(True)), F.coalesce(~flag, F.lit(False))
-    return is_present(), is_absent()
-
-
 def attendance_cells(attendance: DataFrame, labels: Sequence[str] = LABELS,
                      keep_null_enrollment: bool = False, assume_distinct: bool = False) -> DataFrame:
     """Distinct attendance rows counted per enrollment and filled labels.
@@ -48,7 +40,7 @@ def attendance_cells(attendance: DataFrame, labels: Sequence[str] = LABELS,
     att = contract_columns(att, "attendance")
     if not keep_null_enrollment:
         att = att.where(F.col("enrollment_id").isNotNull())
-    present, absent = _presence(att)
+    present, absent = presence_rule(att)
     return att.groupBy("enrollment_id", *[filled_label(c).alias(c) for c in labels]).agg(
         F.count_if(present).alias("present_rows"),
         F.count_if(absent).alias("absent_rows"),

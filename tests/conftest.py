@@ -18,7 +18,8 @@ from rollcall.session import RECOMMENDED_CONF
 def spark():
     builder = (SparkSession.builder.master("local[*]").appName("rollcall-tests")
                .config("spark.sql.shuffle.partitions", "8")
-               .config("spark.ui.enabled", "false"))
+               .config("spark.ui.enabled", "false")
+               .config("spark.ui.showConsoleProgress", "false"))
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
     session = builder.getOrCreate()
