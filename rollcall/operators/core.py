@@ -19,12 +19,16 @@ BROADCAST_MAX_ROWS = 200_000
 def distinct_rows(df: DataFrame, cluster_by: Iterable[str] | None = None) -> DataFrame:
     """Rows equal in every column (nulls equal) kept once.
 
-    Without ``cluster_by`` Spark hashes all columns, which spreads a hot key evenly. With it
-    the rows are hash-partitioned on those columns first, so a later window or aggregate on the
-    same columns needs no second shuffle; use it only for columns without heavy hitters.
+    Rows are hash-partitioned on all columns and deduplicated after the shuffle. Snapshots
+    hold few exact repeats, so a map-side partial deduplication would build a hash table of
+    every row for almost no reduction; skipping it halves the hashing work and keeps the scan
+    stage light. Hashing every column also spreads a hot key evenly over the partitions.
+
+    With ``cluster_by`` the rows are partitioned on those columns instead, so a later window or
+    aggregate on the same columns needs no second shuffle; use it only for columns without
+    heavy hitters.
     """
-    if cluster_by:
-        df = df.repartition(*cluster_by)
+    df = df.repartition(*(cluster_by or [F.col(f"`{c}`") for c in df.columns]))
     return df.dropDuplicates()
 
 

@@ -69,6 +69,18 @@ def enrollment_course_map(enrollments: DataFrame, courses: DataFrame | None,
         "enrollment_id", *enrollment_columns, "course_id", "course_name")
 
 
+def report_input_rows(attendance: DataFrame, labels: Sequence[str] = LABELS,
+                      assume_distinct: bool = False) -> DataFrame:
+    """Distinct attendance projected to what the marts need: enrollment, filled labels and the
+    present/absent flags. Rows with no enrollment id can never join and are dropped here, so
+    the filter reaches the Parquet scan."""
+    att = attendance if assume_distinct else distinct_rows(attendance)
+    att = contract_columns(att, "attendance").where(F.col("enrollment_id").isNotNull())
+    present, absent = presence_rule(att)
+    return att.select("enrollment_id", *[filled_label(c).alias(c) for c in labels],
+                      present.alias("_present"), absent.alias("_absent"))
+
+
 def report_input_counts(attendance: DataFrame, enrollments: DataFrame, courses: DataFrame | None,
                         by: Sequence[str], labels: Sequence[str] = LABELS,
                         enrollment_columns: Sequence[str] = (),
@@ -78,15 +90,20 @@ def report_input_counts(attendance: DataFrame, enrollments: DataFrame, courses:
     ``by`` may name filled labels, enrollment columns (``student_id``), ``course_id``,
     ``course_name`` and ``enrollment_id``. With ``courses=None`` the input stops after the
     enrollment join.
+
+    Plan: deduplicate (one shuffle on all columns), join the narrow projection to the
+    enrollment -> course mapping (one shuffle on enrollment_id; adaptive execution splits a hot
+    enrollment's partition across tasks), then a partial aggregate right after the join shrinks
+    the rows to one per group and task before the last, small shuffle.
     """
-    cells = attendance_cells(attendance, labels, assume_distinct=assume_distinct)
+    rows = report_input_rows(attendance, labels, assume_distinct)
     mapping = enrollment_course_map(enrollments, courses, enrollment_columns,
                                     assume_distinct=assume_distinct)
-    joined = cells.join(mapping, "enrollment_id")
+    joined = rows.join(mapping, "enrollment_id")
     return joined.groupBy(*by).agg(
-        F.sum("present_rows").alias("present_rows"),
-        F.sum("absent_rows").alias("absent_rows"),
-        F.sum("total_rows").alias("total_rows"),
+        F.count_if("_present").alias("present_rows"),
+        F.count_if("_absent").alias("absent_rows"),
+        F.count(F.lit(1)).alias("total_rows"),
     )
 
 
@@ -270,14 +287,14 @@ def approx_distinct_students_per_course(attendance: DataFrame, enrollments: Data
                                         courses: DataFrame, lg_config_k: int = 14) -> DataFrame:
     """Estimated distinct students per semester and course name with a mergeable HLL sketch.
 
-    The sketch is built per (enrollment, semester) cell and merged upward, so no exact
-    distinct set is ever held. ``lg_config_k=14`` gives about 0.8% standard error; small
+    Each task builds sketches for its rows and only the sketches are shuffled and merged, so no
+    exact distinct set is ever held. ``lg_config_k=14`` gives about 0.8% standard error; small
     counts are kept exactly by the sketch's coupon list mode.
     """
-    cells = attendance_cells(attendance, ("semester_id",))
+    rows = report_input_rows(attendance, ("semester_id",))
     mapping = enrollment_course_map(enrollments, courses, ("student_id",)).where(
         F.col("student_id").isNotNull())
-    joined = cells.join(mapping, "enrollment_id")
+    joined = rows.join(mapping, "enrollment_id")
     return joined.groupBy("semester_id", "course_name").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("student_id", lg_config_k)).alias("approx_students"))
 

@@ -27,7 +27,9 @@ def stratified_sample(df: DataFrame, stratum: str, fraction: float, seed: int,
     thousand rows per stratum. Same seed and input, same sample; each row at most once.
     """
     cols = df.columns
-    scored = df.withColumn("_u", uniform_score(df, seed))
+    # The scored rows feed three passes (sizes, histogram, selection): store them once in the
+    # checkpoint folder instead of recomputing the input for each.
+    scored = df.withColumn("_u", uniform_score(df, seed)).checkpoint()
     sizes = scored.groupBy(stratum).agg(F.count(F.lit(1)).alias("_n"))
     sizes = sizes.select(
         stratum,

@@ -14,7 +14,11 @@ from pyspark.sql import SparkSession
 
 # Settings every rollcall job relies on: adaptive execution (runtime coalescing of shuffle
 # partitions and skew-join splitting), UTC session time and Arrow-based pandas transfer.
+# Automatic broadcasting from size estimates is off: jobs broadcast only sides whose row
+# count they have bounded (see rollcall.operators.core.broadcast_if_small), and every other
+# join stays a shuffle join that cannot exhaust the driver's memory as the data grows.
 RECOMMENDED_CONF = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
