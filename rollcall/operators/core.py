@@ -74,14 +74,6 @@ def coerce_flag(attendance: DataFrame, flag: str = "is_present") -> DataFrame:
     return distinct.withColumn(flag, present)
 
 
-def strict_coerce_flag(attendance: DataFrame, flag: str = "is_present") -> DataFrame:
-    """Strict variant: any flag other than 0 or 1 (null included) fails the row's task."""
-    checked = F.when(F.col(flag).isin(0, 1), F.col(flag) == 1).otherwise(
-        F.raise_error(F.concat(F.lit("presence flag is not 0 or 1: "),
-                               F.coalesce(F.col(flag).cast("string"), F.lit("null")))))
-    return distinct_rows(attendance).withColumn(flag, checked)
-
-
 def fill_and_cast_keys(attendance: DataFrame, labels: tuple[str, ...] = ("week_id", "semester_id")
                        ) -> DataFrame:
     """Distinct attendance rows with missing labels turned into 0 (indistinguishable from a real

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.entities import read_table
-from rollcall.operators import core, history, ordering, report
+from rollcall.operators import core, history, ordering, report, sampling
 
 
 def _acs(spark: SparkSession, tables_dir: str):
@@ -152,9 +152,12 @@ def hot_enrollments_top_k(spark: SparkSession, tables_dir: str, k: int = 20) ->
 
 def stratified_attendance_sample(spark: SparkSession, tables_dir: str, fraction: float = 0.01,
                                  seed: int = 17) -> DataFrame:
-    """About ``fraction`` of the report's input rows within every course name."""
-    from rollcall.operators import sampling
+    """About ``fraction`` of the report's input rows within every course name.
+
+    Rows of the joins are already distinct: each joins distinct rows of distinct tables, and
+    two matches of one row differ in the joined columns.
+    """
     att, enr, crs = _acs(spark, tables_dir)
     rows = core.join_courses(core.join_enrollments(att, enr), crs).where(
         F.col("course_name").isNotNull())
-    return sampling.stratified_sample(core.distinct_rows(rows), "course_name", fraction, seed)
+    return sampling.stratified_sample(rows, "course_name", fraction, seed)
