@@ -86,6 +86,30 @@ def late_arriving_files(discovered: DataFrame, landing_dir: str = "/landing",
     return out.where((F.col("delay_seconds") > max_delay_seconds) | (F.col("delay_seconds") < 0))
 
 
+def batch_completeness(discovered: DataFrame, landing_dir: str = "/landing",
+                       entities: Sequence[str] = ENTITIES) -> DataFrame:
+    """Per export batch (the ``yyyyMMdd_HHmmss`` stamp after the entity prefix; suffixed reruns
+    join their batch): which entities arrived, which are missing, empty files, and how far
+    apart the first and last arrivals were. A batch is complete with every entity present and
+    no empty file. Explains why a run fails or skips while files are still arriving."""
+    pattern = rf"^{_quoted(landing_dir)}/({'|'.join(entities)})_([0-9]{{8}}_[0-9]{{6}})"
+    stamped = discovered.where(F.col("path").rlike(pattern)).withColumn(
+        "batch_stamp", F.regexp_extract("path", pattern, 2))
+    per_batch = stamped.groupBy("batch_stamp").agg(
+        F.count(F.lit(1)).alias("files"),
+        F.array_sort(F.collect_set("entity")).alias("entities"),
+        F.count_if(F.col("size_bytes") == 0).alias("empty_files"),
+        F.min("modified_at").alias("first_arrival"),
+        F.max("modified_at").alias("last_arrival"))
+    expected = F.array_sort(F.array(*[F.lit(e) for e in entities]))
+    return per_batch.select(
+        "batch_stamp", "files", "entities",
+        F.array_except(expected, F.col("entities")).alias("missing"), "empty_files",
+        "first_arrival", "last_arrival",
+        (F.unix_seconds("last_arrival") - F.unix_seconds("first_arrival")).alias("spread_seconds"),
+        ((F.size("entities") == len(entities)) & (F.col("empty_files") == 0)).alias("complete"))
+
+
 def landing_inventory_by_entity(listing: DataFrame, landing_dir: str = "/landing",
                                 entities: Sequence[str] = ENTITIES) -> DataFrame:
     """Files, empty files, bytes and time range per entity, plus 'other' for the rest."""

@@ -37,6 +37,11 @@ def late_arriving_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return landing.late_arriving_files(_discovered(spark, tables_dir))
 
 
+def batch_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which entities each export batch delivered, and how spread out its arrivals were."""
+    return landing.batch_completeness(_discovered(spark, tables_dir))
+
+
 def landing_inventory_by_entity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return landing.landing_inventory_by_entity(_listing(spark, tables_dir))
 
