@@ -28,6 +28,25 @@ RECOMMENDED_CONF = {
 }
 
 
+def scale_conf(input_bytes: int, target_partition_bytes: int = 256 << 20,
+               min_partitions: int = 200) -> dict[str, str]:
+    """Shuffle and scan sizing for an input of ``input_bytes``.
+
+    Initial shuffle partitions are set so that a partition of the largest shuffle (about the
+    input size, since deduplication shuffles whole rows) holds ``target_partition_bytes``;
+    adaptive execution then coalesces small partitions and splits skewed join partitions at
+    run time. Example: 100 TB gives about 400,000 partitions of 256 MiB.
+    """
+    partitions = max(min_partitions, -(-input_bytes // target_partition_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * target_partition_bytes),
+    }
+
+
 def build_session(app_name: str = "rollcall", master: str | None = None,
                   conf: dict[str, str] | None = None) -> SparkSession:
     """Create (or reuse) a session with the recommended settings plus ``conf``."""

@@ -181,3 +181,25 @@ def test_flagship_plan_stays_in_the_jvm_and_has_no_cartesian_product(spark, sf_s
     assert "codegen id" in plan
     # Null names and null join keys are filtered in the scans, before any shuffle.
     assert "IsNotNull(course_name)" in plan and "IsNotNull(enrollment_id)" in plan
+
+
+def test_declared_tables_are_created_once_and_replaced_with_new_schema(spark, tmp_path):
+    from rollcall.entities import DECLARED_RAW_DDL, declared_columns
+    from rollcall.sources.tables import TableStore
+    store = TableStore(spark, str(tmp_path / "tables"))
+    assert store.declare("raw_attendance", DECLARED_RAW_DDL["attendance"]) is True
+    assert store.read("raw_attendance").columns == declared_columns("attendance")
+    assert store.read("raw_attendance").count() == 0
+    assert store.declare("raw_attendance", DECLARED_RAW_DDL["attendance"]) is False
+    rows = spark.createDataFrame([("A1", "E1", 1, 1, 1), ("A1", "E1", 1, 1, 1)], ATT)
+    store.replace(rows, "raw_attendance")
+    back = store.read("raw_attendance")
+    assert back.columns == ["attendance_id", "enrollment_id", "week_id", "semester_id", "is_present"]
+    assert dict(back.dtypes)["is_present"] == "bigint" and back.count() == 2
+
+
+def test_scale_conf_sizes_partitions_from_input():
+    from rollcall.session import scale_conf
+    conf = scale_conf(100 * 10**12)
+    assert int(conf["spark.sql.shuffle.partitions"]) > 300_000
+    assert scale_conf(10**6)["spark.sql.shuffle.partitions"] == "200"
