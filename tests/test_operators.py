@@ -203,3 +203,27 @@ def test_scale_conf_sizes_partitions_from_input():
     conf = scale_conf(100 * 10**12)
     assert int(conf["spark.sql.shuffle.partitions"]) > 300_000
     assert scale_conf(10**6)["spark.sql.shuffle.partitions"] == "200"
+
+
+def test_hot_enrollment_partition_is_split_in_the_report_join(spark, sf_mid):
+    """With skew thresholds scaled down to the test data, the report's enrollment join is
+    planned as a skew join: the hot enrollment's partition is read in several pieces."""
+    settings = {"spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+                "spark.sql.shuffle.partitions": "32",
+                "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        df = report_jobs.weekly_attendance_report(spark, sf_mid)
+        df.collect()
+        plan = explained(df)
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    assert "SortMergeJoin(skew=true)" in plan
