@@ -62,14 +62,24 @@ def check_key_not_null(frames: Mapping[str, DataFrame]) -> DataFrame:
     return _union_all(parts)
 
 
-def validate_contracts(frames: Mapping[str, DataFrame]) -> DataFrame:
-    """(entity, check_no, check, violations) for every entity and check, in check order."""
+def validate_contracts(frames: Mapping[str, DataFrame],
+                       known_counts: Mapping[str, tuple[int, int | None]] | None = None) -> DataFrame:
+    """(entity, check_no, check, violations) for every entity and check, in check order.
+
+    ``known_counts`` maps an entity to (rows, null keys) already counted while reading it, so
+    that entity is not scanned again.
+    """
     parts = []
     for e in ENTITIES:
         if e not in frames:
             continue
         missing = len(missing_required(e, frames[e]))
-        counts = _entity_counts(e, frames[e])
+        if known_counts and e in known_counts:
+            rows, nulls = known_counts[e]
+            counts = frames[e].sparkSession.createDataFrame(
+                [(e, rows, nulls)], "entity string, rows bigint, null_keys bigint")
+        else:
+            counts = _entity_counts(e, frames[e])
         checks = F.array(
             F.struct(F.lit(1).alias("check_no"), F.lit("not_empty").alias("check"),
                      F.when(F.col("rows") == 0, 1).otherwise(0).cast("long").alias("violations")),
@@ -91,9 +101,10 @@ def first_violation(checks: DataFrame) -> tuple[str, str, int] | None:
     return None
 
 
-def assert_contracts(frames: Mapping[str, DataFrame]) -> DataFrame:
+def assert_contracts(frames: Mapping[str, DataFrame],
+                     known_counts: Mapping[str, tuple[int, int | None]] | None = None) -> DataFrame:
     """Run :func:`validate_contracts` and raise on the first failure; return the check table."""
-    checks = validate_contracts(frames)
+    checks = validate_contracts(frames, known_counts)
     failure = first_violation(checks)
     if failure:
         entity, check, n = failure

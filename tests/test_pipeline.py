@@ -12,8 +12,7 @@ import pytest
 
 from rollcall.operators.landing import MissingSnapshot
 from rollcall.operators.quality import ContractViolation
-from rollcall.plans.pipeline import EmptySnapshot, PipelineConfig, run_pipeline
-from rollcall.sources.csv import scan_csv
+from rollcall.plans.pipeline import EmptySnapshot, PipelineConfig, csv_loader, run_pipeline
 from rollcall.sources.listing import list_landing
 from rollcall.sources.tables import TableStore
 
@@ -71,7 +70,7 @@ def run(spark, landing, run_time=RUN_TIME, **overrides):
                             ledger_path=os.path.join(landing.root, "ledger"),
                             export_dir=os.path.join(landing.root, "exports"),
                             landing_dir=folder, run_time=run_time, **overrides)
-    return run_pipeline(spark, listing, lambda entity, path: scan_csv(spark, path), config), config
+    return run_pipeline(spark, listing, csv_loader(spark), config), config
 
 
 def visible(folder):
@@ -187,6 +186,19 @@ def test_newest_file_with_zero_bytes_fails(spark):
         run(spark, landing)
 
 
+def test_typed_frames_load_the_same_as_checked_snapshots(spark):
+    from rollcall.sources.csv import scan_csv
+    landing = Landing()
+    landing.put_batch("20250409_103000")
+    folder, listing = list_landing(spark, landing.dir)
+    config = PipelineConfig(tables_root=os.path.join(landing.root, "tables"),
+                            ledger_path=os.path.join(landing.root, "ledger"),
+                            export_dir=os.path.join(landing.root, "exports"),
+                            landing_dir=folder, run_time=RUN_TIME)
+    result = run_pipeline(spark, listing, lambda entity, path: scan_csv(spark, path), config)
+    assert result.status == "loaded" and result.report.count() == 57
+
+
 def test_strict_mode_rejects_odd_flags(spark):
     landing = Landing()
     tables = sample_tables()
