@@ -253,6 +253,23 @@ def strict_flag_check(attendance: DataFrame) -> DataFrame:
     return odd.groupBy("is_present").agg(F.count(F.lit(1)).alias("rows"))
 
 
+def faulty_flag_enrollments(attendance: DataFrame) -> DataFrame:
+    """Enrollments whose distinct attendance rows carry presence flags other than 0 and 1.
+
+    Such values come from faulty recording devices; the lenient rule counts them as present.
+    Grouping by enrollment shows where they come from. A partial aggregate collapses a hot
+    enrollment before the shuffle.
+    """
+    att = contract_columns(distinct_rows(attendance), "attendance")
+    flag = F.col("is_present")
+    per = att.groupBy("enrollment_id").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(flag.isNotNull() & ~flag.isin(0, 1)).alias("bad_flags"),
+        F.count_if(flag.isNull()).alias("null_flags"))
+    return per.where((F.col("bad_flags") > 0) | (F.col("null_flags") > 0)).withColumn(
+        "share", (F.col("bad_flags") + F.col("null_flags")) / F.col("rows"))
+
+
 def assert_strict_flags(attendance: DataFrame) -> None:
     bad = strict_flag_check(attendance).limit(5).collect()
     if bad:

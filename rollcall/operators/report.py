@@ -238,6 +238,15 @@ def student_attendance_rate(attendance: DataFrame, enrollments: DataFrame,
         "present_rows", rounded_percentage("present_rows", "total_rows").alias("attendance_pct"))
 
 
+def student_semester_trend(rates: DataFrame, first: int = 1, second: int = 2) -> DataFrame:
+    """Each student's attendance rate in two semesters side by side, and the change."""
+    pct = (rates.where(F.col("semester_id").isin(first, second))
+           .groupBy("student_id").agg(
+               F.max(F.when(F.col("semester_id") == first, F.col("attendance_pct"))).alias("pct_s1"),
+               F.max(F.when(F.col("semester_id") == second, F.col("attendance_pct"))).alias("pct_s2")))
+    return pct.withColumn("change", F.col("pct_s2") - F.col("pct_s1"))
+
+
 def top_absent_students(attendance: DataFrame, enrollments: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` students with most absent rows; ties by ascending student id."""
     counts = report_input_counts(attendance, enrollments, None, ("student_id",), labels=(),

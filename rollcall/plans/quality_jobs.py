@@ -90,6 +90,10 @@ def strict_flag_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.strict_flag_check(read_table(spark, tables_dir, "attendance"))
 
 
+def faulty_flag_enrollments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.faulty_flag_enrollments(read_table(spark, tables_dir, "attendance"))
+
+
 def quarantine_invalid_attendance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct attendance rows split into a clean table and a quarantine table with reasons;
     returns both tables read back as one frame."""

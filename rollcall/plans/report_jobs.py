@@ -93,6 +93,11 @@ def student_attendance_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return report.student_attendance_rate(att, enr, read_table(spark, tables_dir, "students"))
 
 
+def student_semester_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each student's rate in semester 1 and 2 and the change between them."""
+    return report.student_semester_trend(student_attendance_rate(spark, tables_dir))
+
+
 def top_absent_students(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     att, enr, _ = _acs(spark, tables_dir)
     return report.top_absent_students(att, enr, k)
