@@ -207,3 +207,19 @@ def test_strict_mode_rejects_odd_flags(spark):
     landing.put_batch("20250409_103000", tables)
     with pytest.raises(ContractViolation, match="flags other than 0 or 1"):
         run(spark, landing, strict_flags=True)
+
+
+def test_command_line_run_and_job(spark, capsys, sf_small):
+    from rollcall.__main__ import main
+    landing = Landing()
+    landing.put_batch("20250409_103000")
+    root = landing.root
+    args = ["run", "--landing", landing.dir, "--tables", os.path.join(root, "tables"),
+            "--ledger", os.path.join(root, "ledger"), "--exports", os.path.join(root, "exports")]
+    assert main(args) == 0
+    assert capsys.readouterr().out.startswith("loaded")
+    assert main(args) == 0
+    assert capsys.readouterr().out.startswith("skipped")
+    out = os.path.join(root, "job_out")
+    assert main(["job", "weekly_attendance_report", "--tables", sf_small, "--output", out]) == 0
+    assert spark.read.parquet(out).count() > 0
