@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollcall.operators.core import broadcast_if_small
+from rollcall.session import reliable_checkpoint
 
 _UNIT = 1 << 53
 
@@ -29,7 +30,7 @@ def stratified_sample(df: DataFrame, stratum: str, fraction: float, seed: int,
     cols = df.columns
     # The scored rows feed three passes (sizes, histogram, selection): store them once in the
     # checkpoint folder instead of recomputing the input for each.
-    scored = df.withColumn("_u", uniform_score(df, seed)).checkpoint()
+    scored = reliable_checkpoint(df.withColumn("_u", uniform_score(df, seed)))
     sizes = scored.groupBy(stratum).agg(F.count(F.lit(1)).alias("_n"))
     sizes = sizes.select(
         stratum,

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rollcall.entities import read_entities, read_table
 from rollcall.operators import quality
-from rollcall.session import new_work_dir
+from rollcall.session import new_work_dir, reliable_checkpoint
 from rollcall.sources.tables import TableStore
 
 
@@ -101,7 +101,7 @@ def quarantine_invalid_attendance(spark: SparkSession, tables_dir: str) -> DataF
     store = TableStore(spark, new_work_dir(spark, "quarantine"))
     flagged = quality.quarantine_reasons(read_table(spark, tables_dir, "attendance"),
                                          read_table(spark, tables_dir, "enrollments"))
-    flagged = flagged.checkpoint()
+    flagged = reliable_checkpoint(flagged)
     store.replace(flagged.where(F.size("reasons") == 0).drop("reasons"), "ods_attendance_clean")
     store.replace(flagged.where(F.size("reasons") > 0), "quarantine_attendance")
     clean = store.read("ods_attendance_clean").withColumn(
