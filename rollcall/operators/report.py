@@ -169,6 +169,21 @@ def attendance_rollup(attendance: DataFrame, enrollments: DataFrame,
         rounded_percentage("present_rows", "rows").alias("attendance_pct"))
 
 
+def report_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Rows of the weekly report that appeared, disappeared or changed between two loads.
+
+    Both reports have one row per (semester_id, week_id, course_name), so a full outer join on
+    that key pairs them; unchanged rows are left out.
+    """
+    joined = old.select(*REPORT_KEYS, F.col("attendance_pct").alias("old_pct")).join(
+        new.select(*REPORT_KEYS, F.col("attendance_pct").alias("new_pct")), list(REPORT_KEYS), "full")
+    change = (F.when(F.col("old_pct").isNull(), "added").when(F.col("new_pct").isNull(), "removed")
+              .when(F.col("old_pct") != F.col("new_pct"), "changed"))
+    return joined.select(*REPORT_KEYS, change.alias("change"), "old_pct", "new_pct",
+                         (F.col("new_pct") - F.col("old_pct")).alias("delta")).where(
+        F.col("change").isNotNull())
+
+
 def attendance_pivot_by_week(report: DataFrame, weeks: Sequence[int] = range(1, 17)) -> DataFrame:
     """One row per (semester_id, course_name) with columns w1..w16 holding weekly percentages."""
     cells = [F.max(F.when(F.col("week_id") == w, F.col("attendance_pct"))).alias(f"w{w}")

@@ -227,3 +227,12 @@ def test_hot_enrollment_partition_is_split_in_the_report_join(spark, sf_mid):
             else:
                 spark.conf.set(k, v)
     assert "SortMergeJoin(skew=true)" in plan
+
+
+def test_report_changes_pairs_rows_by_key(spark):
+    schema = "semester_id long, week_id long, course_name string, attendance_pct double"
+    old = spark.createDataFrame([(1, 1, "Art", 50.0), (1, 2, "Art", 75.0), (1, 1, "Math", 10.0)], schema)
+    new = spark.createDataFrame([(1, 1, "Art", 50.0), (1, 2, "Art", 80.0), (1, 3, "Art", 90.0)], schema)
+    got = sorted(tuple(r) for r in report.report_changes(old, new).collect())
+    assert got == [(1, 1, "Math", "removed", 10.0, None, None), (1, 2, "Art", "changed", 75.0, 80.0, 5.0),
+                   (1, 3, "Art", "added", None, 90.0, None)]
