@@ -22,18 +22,22 @@ def _discovered(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def discover_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Snapshot files of the four entities directly in the landing folder, by name pattern."""
     return _discovered(spark, tables_dir)
 
 
 def latest_file_per_entity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The newest snapshot file of each entity by write time (ties: greatest path)."""
     return landing.latest_file_per_entity(_discovered(spark, tables_dir))
 
 
 def latest_file_by_name_stamp(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The newest snapshot file of each entity by the valid UTC stamp in its name."""
     return landing.latest_file_by_name_stamp(_discovered(spark, tables_dir))
 
 
 def late_arriving_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files written over a day after the stamp in their name, or before it."""
     return landing.late_arriving_files(_discovered(spark, tables_dir))
 
 
@@ -43,18 +47,22 @@ def batch_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def landing_inventory_by_entity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """File counts, empty files, bytes and write-time range per entity, plus 'other'."""
     return landing.landing_inventory_by_entity(_listing(spark, tables_dir))
 
 
 def new_files_not_in_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Discovered files that the ledger does not name: the work still waiting."""
     return landing.new_files_not_in_ledger(_discovered(spark, tables_dir), _ledger(spark, tables_dir))
 
 
 def ledger_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every path in the listing or the ledger, with where it appears and how often."""
     return landing.ledger_reconciliation(_listing(spark, tables_dir), _ledger(spark, tables_dir))
 
 
 def entity_batch_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per entity: its newest file and whether it is new, already processed or missing."""
     status = landing.entity_batch_status(spark, _discovered(spark, tables_dir),
                                          _ledger(spark, tables_dir))
     return status.select("entity", "path", "status", "empty")

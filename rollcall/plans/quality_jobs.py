@@ -11,14 +11,17 @@ from rollcall.sources.tables import TableStore
 
 
 def check_not_empty(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row count per entity and whether the snapshot has any row."""
     return quality.check_not_empty(read_entities(spark, tables_dir))
 
 
 def check_required_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each entity carries each required column, by exact (case-sensitive) name."""
     return quality.check_required_columns(spark, read_entities(spark, tables_dir))
 
 
 def check_key_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Null key values per entity; any is a violation."""
     return quality.check_key_not_null(read_entities(spark, tables_dir))
 
 
@@ -28,15 +31,18 @@ def validate_contracts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def schema_drift_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Missing, extra and reordered columns of each snapshot against its declared table."""
     return quality.schema_drift_check(spark, read_entities(spark, tables_dir))
 
 
 def students_never_enrolled(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Registered students that no enrollment names, with their row counts."""
     return quality.students_never_enrolled(read_table(spark, tables_dir, "students"),
                                            read_table(spark, tables_dir, "enrollments"))
 
 
 def course_enrollment_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Names, enrollments and students per course id, zero for courses nobody takes."""
     return quality.course_enrollment_counts(read_table(spark, tables_dir, "courses"),
                                             read_table(spark, tables_dir, "enrollments"))
 
@@ -51,33 +57,40 @@ def orphan_attendance(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def orphan_enrollment_refs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Enrollments whose student or course id is null or unknown."""
     return quality.orphan_enrollment_refs(read_table(spark, tables_dir, "enrollments"),
                                           read_table(spark, tables_dir, "students"),
                                           read_table(spark, tables_dir, "courses"))
 
 
 def enrollments_without_attendance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Enrollments with no attendance row at all, which the report never sees."""
     return quality.enrollments_without_attendance(read_table(spark, tables_dir, "enrollments"),
                                                   read_table(spark, tables_dir, "attendance"))
 
 
 def conflicting_key_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keys carried by two or more distinct rows after deduplication, per entity."""
     return quality.conflicting_key_rows(read_entities(spark, tables_dir))
 
 
 def course_name_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Course ids with several names, and names shared by several ids."""
     return quality.course_name_conflicts(read_table(spark, tables_dir, "courses"))
 
 
 def null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, nulls and blank strings per entity and column of the raw snapshots."""
     return quality.null_profile(read_entities(spark, tables_dir))
 
 
 def duplicate_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw rows, distinct rows, removed repeats and distinct keys per entity."""
     return quality.duplicate_row_counts(read_entities(spark, tables_dir))
 
 
 def duplicate_student_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Normalised names held by several student ids: likely duplicate registrations."""
     return quality.duplicate_student_names(read_table(spark, tables_dir, "students"))
 
 
@@ -91,6 +104,7 @@ def strict_flag_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def faulty_flag_enrollments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Enrollments whose rows carry presence flags other than 0 and 1, or none."""
     return quality.faulty_flag_enrollments(read_table(spark, tables_dir, "attendance"))
 
 
