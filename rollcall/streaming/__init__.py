@@ -13,9 +13,32 @@ org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider``.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, partitions: int | None):
+    """Start queries inside this block with ``partitions`` state partitions.
+
+    A stateful query fixes its number of state partitions when its checkpoint is first used;
+    a query copies the session settings when it starts, so the session value is restored
+    right after. ``None`` keeps the session's own setting.
+    """
+    if partitions is None:
+        yield
+        return
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(partitions))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def drain(query: StreamingQuery, timeout_seconds: float | None = None) -> None:
     """Wait for an available-now query to finish and surface its error, if any."""
     finished = query.awaitTermination(timeout_seconds) if timeout_seconds else query.awaitTermination()
