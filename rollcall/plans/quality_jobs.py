@@ -116,8 +116,8 @@ def quarantine_invalid_attendance(spark: SparkSession, tables_dir: str) -> DataF
     flagged = quality.quarantine_reasons(read_table(spark, tables_dir, "attendance"),
                                          read_table(spark, tables_dir, "enrollments"))
     flagged = reliable_checkpoint(flagged)
-    store.replace(flagged.where(F.size("reasons") == 0).drop("reasons"), "ods_attendance_clean")
-    store.replace(flagged.where(F.size("reasons") > 0), "quarantine_attendance")
+    store.replace_many({"ods_attendance_clean": flagged.where(F.size("reasons") == 0).drop("reasons"),
+                        "quarantine_attendance": flagged.where(F.size("reasons") > 0)})
     clean = store.read("ods_attendance_clean").withColumn(
         "reasons", F.array().cast("array<string>"))
     return clean.unionByName(store.read("quarantine_attendance"))

@@ -6,7 +6,8 @@ registered in the session catalog as external tables when a database name is giv
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -39,6 +40,21 @@ class TableStore:
         else:
             writer.save(self.path(name))
 
+    def replace_many(self, frames: dict[str, DataFrame],
+                     on_written: Callable[[str], None] | None = None) -> None:
+        """Replace several independent tables with concurrently submitted Spark jobs.
+
+        Small tables no longer wait behind a large one, and the cluster's slots are shared
+        among the writes. ``on_written`` is called with each name, in the given order, once
+        its write has finished; any failure propagates after the other writes end.
+        """
+        with ThreadPoolExecutor(max_workers=max(1, len(frames))) as pool:
+            futures = {name: pool.submit(self.replace, frame, name) for name, frame in frames.items()}
+            for name, future in futures.items():
+                future.result()
+                if on_written:
+                    on_written(name)
+
     def append(self, df: DataFrame, name: str) -> None:
         df.write.mode("append").format("parquet").save(self.path(name))
 
