@@ -160,15 +160,17 @@ def _link_blocks(left: tuple, right: tuple | None, percent: int) -> tuple[np.nda
 
 def similar_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCENT, id_column: str = "doc_id",
                       text_column: str = "text") -> DataFrame:
-    """Per document: its id, ``n_shingles``, ``component_id`` and ``n_links``.
+    """Per document: its id, ``n_shingles``, ``component_id``, ``n_links`` and ``text_hash``.
 
     ``component_id`` is the smallest id that can be reached by links, its own included;
     ``n_links`` counts the other documents with a similarity of ``percent`` or more.
+    ``text_hash`` is ``xxhash64`` of the text, to tell rows apart that share an id.
     """
     if not 75 <= percent <= 100:
         raise ValueError("percent must be from 75 to 100: below that, segments stop telling sets apart")
     work = Workspace(docs.sparkSession, "jaccard-join")
-    source = docs.select(F.col(id_column).alias("id"), text_bytes(text_column).alias("text"))
+    source = docs.select(F.col(id_column).alias("id"), text_bytes(text_column).alias("text"),
+                         F.xxhash64(text_column).alias("text_hash"))
     kind = docs.schema[id_column].dataType.simpleString()
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -176,10 +178,10 @@ def similar_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCEN
             for low, high, block in blocks(batch.column(1)):
                 grams, counts = shingle_sets(block, words)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(low, high - low), pa.array(counts),
-                     pa.array(set_hashes(grams, counts).view(np.int64))], ["id", "n", "class"])
+                    [batch.column(0).slice(low, high - low), batch.column(2).slice(low, high - low), pa.array(counts),
+                     pa.array(set_hashes(grams, counts).view(np.int64))], ["id", "text_hash", "n", "class"])
 
-    members = work.store(source.mapInArrow(measure, f"id {kind}, n bigint, class bigint"))
+    members = work.store(source.mapInArrow(measure, f"id {kind}, text_hash bigint, n bigint, class bigint"))
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         met: set[int] = set()  # each task indexes a set once, however many copies it reads
@@ -270,9 +272,32 @@ def similar_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCEN
     linked = F.col("id").isNotNull() & (F.col("n") > 0)
     return result.select(F.col("id").alias(id_column), F.col("n").alias("n_shingles"),
                          F.when(linked, F.col("component_id")).otherwise(F.col("id")).alias("component_id"),
-                         F.when(linked, F.col("n_links")).otherwise(0).alias("n_links"))
+                         F.when(linked, F.col("n_links")).otherwise(0).alias("n_links"), "text_hash")
+
+
+def keep_one_of_each_group(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """The documents, all columns kept, without those linked to a smaller id.
+
+    Of rows that repeat both id and text one stays. Rows without an id all stay.
+    """
+    found = Workspace(docs.sparkSession, "one-of-each").store(
+        similar_documents(docs, id_column=id_column, text_column=text_column))
+    gone = found.where(F.col("component_id") < F.col(id_column)).select(F.col(id_column).alias("id"), "text_hash").distinct()
+    again = found.where(F.col(id_column).isNotNull()).groupBy(F.col(id_column).alias("id"), "text_hash") \
+        .agg(F.count("*").alias("n")).where("n > 1").drop("n")
+
+    def among(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+        same = (rows[id_column] == keys["id"]) & (F.xxhash64(rows[text_column]) == keys["text_hash"])
+        return rows.join(keys, same, how)
+
+    kept = among(docs, broadcast_if_small(gone), "left_anti")
+    if again.isEmpty():
+        return kept
+    again = broadcast_if_small(again)
+    return among(kept, again, "left_anti").union(
+        among(kept, again, "left_semi").dropDuplicates([id_column, text_column]))
 
 
 def document_similarity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate component and number of links of every document."""
-    return similar_documents(read_table(spark, tables_dir, "documents"))
+    return similar_documents(read_table(spark, tables_dir, "documents")).drop("text_hash")
