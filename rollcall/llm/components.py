@@ -11,22 +11,27 @@ from .tables import Workspace
 def connected_components(links: DataFrame, work: Workspace) -> DataFrame:
     """``node`` and ``component`` (its smallest node) for every end of the links ``a``, ``b``.
 
-    Each step gives a node the smallest label among its neighbours' and then the label of its
-    label, so long chains shorten by half per step. Labels are stored after each step.
+    Each step merges every group of nodes into the neighbour that a hash, new for each step, puts
+    first, and keeps only the links between what is left. Links and groups shrink by a constant
+    factor per step, long chains included.
     """
-    both = work.store(links.select("a", "b").union(links.select("b", "a")).where("a <> b").distinct())
-    labels = work.store(both.groupBy("a").agg(F.min("b").alias("l"))
-                        .select(F.col("a").alias("node"), F.least("a", "l").alias("component")))
-    while True:
-        near = both.join(labels, both["b"] == labels["node"]).groupBy("a").agg(F.min("component").alias("near"))
-        lower = labels.join(near, labels["node"] == near["a"]) \
-            .select("node", F.col("component").alias("old"), F.least("component", "near").alias("l"))
-        jump = labels.select(F.col("node").alias("l"), F.col("component").alias("next"))
-        new = work.store(lower.join(jump, "l").select("node", "old", F.col("next").alias("component")))
-        changed = new.where("old <> component").limit(1).count()
-        work.drop(labels)
-        labels = new.drop("old")
-        if not changed:
-            return labels
-        labels = work.store(labels)
-        work.drop(new)
+    nodes = links.select(F.col("a").alias("node")).union(links.select("b")).distinct()
+    labels = work.store(nodes.withColumn("component", F.col("node")))
+    edges = work.store(links.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    step = 0
+    while not edges.isEmpty():
+        step += 1
+        first = F.min(F.struct(F.xxhash64("b", F.lit(step)), "b"))["b"]
+        ends = edges.union(edges.select("b", "a")).union(edges.select("a", F.col("a").alias("b"))) \
+            .union(edges.select("b", F.col("b").alias("a")))
+        heads = work.store(ends.groupBy("a").agg(first.alias("head")))
+        of_a, of_b = heads.toDF("a", "head_a"), heads.toDF("b", "head_b")
+        merged = edges.join(of_a, "a").join(of_b, "b").where("head_a <> head_b") \
+            .select(F.least("head_a", "head_b").alias("a"), F.greatest("head_a", "head_b").alias("b")).distinct()
+        old_edges, old_labels = edges, labels
+        edges = work.store(merged)
+        labels = work.store(labels.join(heads.toDF("component", "head"), "component", "left")
+                            .select("node", F.coalesce("head", "component").alias("component")))
+        work.drop(old_edges, old_labels, heads)
+    smallest = labels.groupBy("component").agg(F.min("node").alias("least"))
+    return labels.join(smallest, "component").select("node", F.col("least").alias("component"))
