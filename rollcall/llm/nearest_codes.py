@@ -62,7 +62,8 @@ def nearest_codes(rows: DataFrame, queries: DataFrame, k: int = NEIGHBOURS) -> D
         probes = pending.select("q", F.explode(_segments(F.col("q"))).alias("s")) \
             .select("q", "s.segment", "s.value", F.explode(flips).alias("flip")) \
             .select("q", "segment", F.col("value").bitwiseXOR(F.col("flip")).alias("value"))
-        met = probes.join(places, ["segment", "value"]).select("q", "code").distinct() \
+        # Spark takes the probes for as few as the queries and would broadcast them.
+        met = probes.join(places.hint("merge"), ["segment", "value"]).select("q", "code").distinct() \
             .withColumn("distance", F.bit_count(F.col("q").bitwiseXOR(F.col("code"))))
         found = met.join(index, "code").select("q", "distance", "code", F.posexplode("ids").alias("copy", "id"))
         if best is not None:
