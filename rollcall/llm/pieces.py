@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .tables import read_table
-from .text_blocks import Block, blocks, lists, ranges
+from .text_blocks import BLOCK_BYTES, Block, blocks, lists, ranges
 
 MODEL_FILE = "piece_bpe_32k.model"
 SPACE_SIGN = "▁"
@@ -260,7 +260,7 @@ def encode_texts(docs: DataFrame, model: PieceModel, keep: tuple[str, ...] = ("d
         for batch in batches:
             texts = batch.column(len(keep))
             missing = texts.is_null().to_numpy(zero_copy_only=False)
-            for low, high, block in blocks(texts, lower=False):
+            for low, high, block in blocks(texts, BLOCK_BYTES // 2, lower=False):
                 ids, counts = encoder.encode(block)
                 column = lists(ids, counts, pa.int32(), missing[low:high])
                 kept = [batch.column(i).slice(low, high - low) for i in range(len(keep))]
