@@ -29,9 +29,15 @@ def is_absent(flag: str | Column = "is_present") -> Column:
 
 
 def filled_label(label: str | Column) -> Column:
-    """A missing week or semester label becomes 0; fractions truncate toward zero."""
+    """A missing week or semester label becomes 0; fractions truncate toward zero.
+
+    Any other value that is no number fails the job instead of passing for week 0.
+    """
     c = col_(label)
-    return F.coalesce(c.try_cast("long"), c.try_cast("double").try_cast("long"), F.lit(0).cast("long"))
+    number = c.try_cast("double")
+    unreadable = F.raise_error(F.concat(F.lit("not a week or semester number: "), c.cast("string"))).cast("long")
+    return F.when(c.isNull() | F.isnan(number), F.lit(0).cast("long")).otherwise(
+        F.coalesce(c.try_cast("long"), number.try_cast("long"), unreadable))
 
 
 def percentage(part: str | Column, whole: str | Column) -> Column:
@@ -55,7 +61,7 @@ def rounded_percentage(part: str | Column, whole: str | Column) -> Column:
 
 def blank(text: str | Column) -> Column:
     """True for a non-null string that is empty or holds only white space."""
-    return F.coalesce(col_(text).rlike(r"^\s*$"), F.lit(False))
+    return F.coalesce(col_(text).rlike(r"(?U)^\s*$"), F.lit(False))
 
 
 def _normal_form(value):

@@ -7,17 +7,22 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rollcall.session import reliable_checkpoint
+
 
 def with_position(df: DataFrame, order_by: Sequence[str], name: str = "position") -> DataFrame:
     """Number rows 1..n in ascending ``order_by`` order (nulls first), distributed.
 
     Rows are range-partitioned and sorted; each partition numbers its own rows, and a prefix
     sum over the per-partition counts (one row per partition) turns local numbers into global
-    positions. ``order_by`` should identify rows uniquely for a deterministic result.
+    positions. The numbered rows are stored first, because evaluating the range partitioning
+    again may cut it elsewhere. ``order_by`` should identify rows uniquely for a deterministic
+    result.
     """
     ranged = df.repartitionByRange(*order_by).withColumn("_part", F.spark_partition_id())
     local = ranged.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order_by)))
+    local = reliable_checkpoint(local)
     sizes = local.groupBy("_part").agg(F.max("_local").alias("_size"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_part", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))

@@ -248,8 +248,13 @@ def duplicate_student_names(students: DataFrame) -> DataFrame:
 
 
 def strict_flag_check(attendance: DataFrame) -> DataFrame:
-    """Raw flag values other than 0 and 1 (null included) with their row counts."""
-    odd = attendance.where(~F.coalesce(F.col("is_present").isin(0, 1), F.lit(False)))
+    """Raw flag values other than 0 and 1 (null included) with their row counts.
+
+    A column read as boolean holds only true and false, which are as good as 1 and 0.
+    """
+    flag, kind = F.col("is_present"), dict(attendance.dtypes)["is_present"]
+    good = flag.isNotNull() if kind == "boolean" else flag.isin("0", "1") if kind == "string" else flag.isin(0, 1)
+    odd = attendance.where(~F.coalesce(good, F.lit(False)))
     return odd.groupBy("is_present").agg(F.count(F.lit(1)).alias("rows"))
 
 

@@ -236,8 +236,7 @@ def semester_comparison(term: DataFrame, first: int = 1, second: int = 2) -> Dat
 
 def student_names(students: DataFrame) -> DataFrame:
     """student_id -> its name when the id has exactly one distinct non-null name, else null."""
-    names = contract_columns(distinct_rows(students), "students").where(
-        F.col("student_name").isNotNull())
+    names = students.select("student_id", "student_name").where(F.col("student_name").isNotNull()).distinct()
     return names.groupBy("student_id").agg(
         F.when(F.count(F.lit(1)) == 1, F.first("student_name")).alias("student_name"))
 
@@ -337,8 +336,11 @@ def student_course_load(attendance: DataFrame, enrollments: DataFrame,
 def enrollment_rates_by_course(attendance: DataFrame, enrollments: DataFrame,
                                courses: DataFrame) -> DataFrame:
     """(course_name, enrollment_id, rate) over the report input."""
-    counts = report_input_counts(attendance, enrollments, courses,
-                                 ("course_name", "enrollment_id"), labels=())
+    # One row per enrollment before the join, so a hot enrollment is summed where it is read.
+    cells = attendance_cells(attendance, labels=())
+    counts = cells.join(enrollment_course_map(enrollments, courses), "enrollment_id") \
+        .groupBy("course_name", "enrollment_id").agg(F.sum("present_rows").alias("present_rows"),
+                                                     F.sum("total_rows").alias("total_rows"))
     return counts.select("course_name", "enrollment_id",
                          percentage("present_rows", "total_rows").alias("rate"))
 

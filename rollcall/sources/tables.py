@@ -10,6 +10,7 @@ from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from rollcall.sources import fs
 
@@ -65,8 +66,11 @@ class TableStore:
         self.replace(self.spark.createDataFrame([], ddl), name)
         return True
 
-    def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+    def read(self, name: str, schema: StructType | None = None) -> DataFrame:
+        """The stored table; ``schema`` restores types and order of partition columns."""
+        if schema is None:
+            return self.spark.read.parquet(self.path(name))
+        return self.spark.read.schema(schema).parquet(self.path(name)).select(*schema.names)
 
     def count(self, name: str) -> int:
         return self.read(name).count() if self.exists(name) else 0

@@ -9,6 +9,7 @@ import math
 import unicodedata
 from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from rollcall.entities import read_table
@@ -51,6 +52,44 @@ def test_required_columns_are_case_sensitive(spark):
     assert rows["week_id"] is False and rows["attendance_id"] is True
 
 
+def test_with_position_over_many_partitions(spark):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        df = spark.range(0, 200_000, numPartitions=9).select((F.col("id") * 7919 % 200_000).alias("k"), F.uuid().alias("other"))
+        wrong = with_position(df, ["k"]).where("position <> k + 1").count()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert wrong == 0
+
+
+def test_unreadable_label_fails_and_missing_is_zero(spark):
+    from rollcall.functions import filled_label
+    labels = spark.createDataFrame([("3",), (None,), ("2.0",)], "week string")
+    assert [r[0] for r in labels.select(filled_label("week")).collect()] == [3, 0, 2]
+    with pytest.raises(Exception, match="not a week or semester number: W3"):
+        spark.createDataFrame([("W3",)], "week string").select(filled_label("week")).collect()
+
+
+def test_strict_flags_follow_the_column_type(spark):
+    from rollcall.operators.quality import ContractViolation, assert_strict_flags
+    assert_strict_flags(spark.createDataFrame([(True,), (False,)], "is_present boolean"))
+    assert_strict_flags(spark.createDataFrame([(1,), (0,)], "is_present long"))
+    with pytest.raises(ContractViolation, match="yes"):
+        assert_strict_flags(spark.createDataFrame([("yes",)], "is_present string"))
+
+
+def test_upsert_of_a_snapshot_into_itself_changes_nothing(spark, tmp_path):
+    from rollcall.operators.snapshots import upsert_table
+    from rollcall.sources.tables import TableStore
+    store = TableStore(spark, str(tmp_path))
+    # Two raw flags, 1 and 2, have become two equal rows.
+    rows = spark.createDataFrame([("a", True), ("a", True), ("b", False)], "attendance_id string, is_present boolean")
+    store.replace(rows, "v1")
+    for old, new in (("v1", "v2"), ("v2", "v3")):
+        merged = upsert_table(store, old, new, rows, "attendance_id")
+        assert sorted(map(tuple, merged.drop("row_state").collect())) == sorted(map(tuple, rows.collect()))
+
+
 def test_with_position_numbers_a_global_order(spark):
     df = spark.range(0, 5000).select((F.col("id") * 7919 % 5000).alias("k")).repartition(7)
     rows = with_position(df, ["k"]).collect()

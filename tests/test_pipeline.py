@@ -165,7 +165,26 @@ def test_failed_validation_writes_nothing(spark):
         run(spark, landing)
     root = landing.root
     assert spark.read.parquet(os.path.join(root, "ledger")).count() == 0
-    assert TableStore(spark, os.path.join(root, "tables")).count("raw_students") == 0
+    assert not TableStore(spark, os.path.join(root, "tables")).exists("raw_students")
+
+
+@pytest.mark.parametrize("stop_after", ["raw_students", "ods_attendance", "export"])
+def test_stopped_run_is_repeated_with_the_same_time(spark, stop_after):
+    landing = Landing()
+    landing.put_batch("20250409_103000", sample_tables())
+    folder, listing = list_landing(spark, landing.dir)
+    config = PipelineConfig(tables_root=os.path.join(landing.root, "tables"), ledger_path=os.path.join(landing.root, "ledger"),
+                            export_dir=os.path.join(landing.root, "exports"), landing_dir=folder, run_time=RUN_TIME)
+
+    def stop(name):
+        if name == stop_after:
+            raise InterruptedError(name)
+
+    with pytest.raises(InterruptedError):
+        run_pipeline(spark, listing, csv_loader(spark), config, on_table_written=stop)
+    assert run_pipeline(spark, listing, csv_loader(spark), config).status == "loaded"
+    assert len(visible(config.export_dir)) == 1
+    assert len(ledger_rows(spark, config)) == 4
 
 
 def test_missing_column_is_named(spark):
