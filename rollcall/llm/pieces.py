@@ -32,7 +32,9 @@ from .text_blocks import BLOCK_BYTES, Block, blocks, lists, ranges
 MODEL_FILE = "piece_bpe_32k.model"
 SPACE_SIGN = "▁"
 # Word encodings that a task keeps for its next batches; beyond it, it starts afresh.
-KNOWN_WORDS = 1_000_000
+KNOWN_WORDS = 500_000
+# Ids that are decoded at a time, unless one text has more.
+DECODED_IDS = 500_000
 _WIDTH = np.int64(1) << 20
 
 
@@ -272,29 +274,37 @@ def encode_texts(docs: DataFrame, model: PieceModel, keep: tuple[str, ...] = ("d
 
 def decode_texts(encoded: DataFrame, model: PieceModel, keep: tuple[str, ...] = ("doc_id",),
                  ids_column: str = "piece_ids", text_column: str = "text") -> DataFrame:
-    """The columns ``keep`` and the text that each list of ids stands for."""
+    """The columns ``keep`` (the ids may be one of them) and the text that each list of ids stands for."""
     shared = encoded.sparkSession.sparkContext.broadcast(model)
-    source = encoded.select(*keep, F.col(ids_column).alias(text_column))
+    source = encoded.select(*dict.fromkeys([*keep, ids_column]))
+    at = source.columns.index(ids_column)
+
+    def decode(known: PieceModel, column: pa.ListArray) -> pa.Array:
+        ids = column.flatten().to_numpy()
+        length = known.lengths[ids]
+        data = known.bytes[ranges(known.starts[ids], length)]
+        counts = column.value_lengths().fill_null(0).to_numpy()
+        ends = np.append(0, np.cumsum(length))[np.append(0, np.cumsum(counts))]
+        # Each text was given one space to begin with.
+        inner = np.ones(len(data), bool)
+        inner[ends[:-1][np.diff(ends) > 0]] = False
+        offsets = np.append(0, np.cumsum(inner))[ends]
+        texts = pa.LargeBinaryArray.from_buffers(
+            pa.large_binary(), len(column), [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data[inner])])
+        return pc.if_else(column.is_null(), None, texts).cast(pa.binary())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = shared.value
         for batch in batches:
-            column = batch.column(len(keep))
-            ids = column.flatten().to_numpy()
-            length = known.lengths[ids]
-            data = known.bytes[ranges(known.starts[ids], length)]
-            counts = column.value_lengths().fill_null(0).to_numpy()
-            ends = np.append(0, np.cumsum(length))[np.append(0, np.cumsum(counts))]
-            # Each text was given one space to begin with.
-            inner = np.ones(len(data), bool)
-            inner[ends[:-1][np.diff(ends) > 0]] = False
-            offsets = np.append(0, np.cumsum(inner))[ends]
-            texts = pa.LargeBinaryArray.from_buffers(
-                pa.large_binary(), len(column), [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data[inner])])
-            texts = pc.if_else(column.is_null(), None, texts).cast(pa.binary())
-            yield pa.RecordBatch.from_arrays([*batch.columns[:len(keep)], texts], [*keep, text_column])
-
-    kinds = [f"`{f.name}` {f.dataType.simpleString()}" for f in source.schema[:-1]]
+            total = np.append(0, np.cumsum(batch.column(at).value_lengths().fill_null(0).to_numpy()))
+            low = 0
+            while low < batch.num_rows:
+                high = max(low + 1, int(np.searchsorted(total, total[low] + DECODED_IDS, "right")) - 1)
+                part = batch.slice(low, min(high, batch.num_rows) - low)
+                yield pa.RecordBatch.from_arrays(
+                    [*part.columns[:len(keep)], decode(shared.value, part.column(at))], [*keep, text_column])
+                low = high
+
+    kinds = [f"`{c}` {source.schema[c].dataType.simpleString()}" for c in keep]
     decoded = source.mapInArrow(run, ", ".join([*kinds, f"`{text_column}` binary"]))
     return decoded.withColumn(text_column, F.col(text_column).cast("string"))
 
@@ -309,9 +319,9 @@ def encoded_and_decoded(docs: DataFrame, model: PieceModel) -> DataFrame:
     text = F.replace(F.col("text").cast("string"), F.lit(SPACE_SIGN), F.lit(" "))
     marked = docs.select("doc_id", "text", F.xxhash64(text).alias("before"))
     encoded = encode_texts(marked, model, ("doc_id", "before"))
-    again = decode_texts(encoded.withColumn("ids", F.col("piece_ids")), model, ("doc_id", "before", "ids"))
-    return again.select("doc_id", F.coalesce(F.size("ids"), F.lit(0)).alias("n_pieces"),
-                        F.col("ids").alias("piece_ids"), (F.xxhash64("text") == F.col("before")).alias("round_trip"))
+    again = decode_texts(encoded, model, ("doc_id", "before", "piece_ids"))
+    return again.select("doc_id", F.coalesce(F.size("piece_ids"), F.lit(0)).alias("n_pieces"), "piece_ids",
+                        (F.xxhash64("text") == F.col("before")).alias("round_trip"))
 
 
 def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
