@@ -84,7 +84,8 @@ class ToxicityModel:
     def score(self, block: Block) -> np.ndarray:
         text, at = _pairs(block, self.features)
         total = self.bias + np.bincount(text, self.weights[at], minlength=len(block))
-        return 1 / (1 + np.exp(-np.clip(total, -500, 500)))
+        with np.errstate(over="ignore"):
+            return 1 / (1 + np.exp(-total))
 
 
 def _fit(rows: list[np.ndarray], twins: list[np.ndarray | None], y: np.ndarray, n: int, balance: float,
