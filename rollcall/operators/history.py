@@ -1,6 +1,6 @@
 """Per-enrollment week histories: absence streaks, running rates, gaps and first absences.
 
-Each works on week-level states aggregated from distinct attendance rows first, so a window
+Each works on week-level states aggregated from the attendance rows first, so a window
 never sees more rows than an enrollment has distinct weeks, however many attendance rows a hot
 enrollment holds.
 """
@@ -11,15 +11,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollcall.functions import is_absent, rounded_percentage
-from rollcall.operators.core import contract_columns, distinct_rows
+from rollcall.operators.core import contract_columns
 from rollcall.operators.report import attendance_cells
 
 PAIR = ("enrollment_id", "semester_id")
 
 
 def _labelled(attendance: DataFrame) -> DataFrame:
-    att = contract_columns(distinct_rows(attendance), "attendance")
-    return att.where(F.col("week_id").isNotNull() & F.col("semester_id").isNotNull())
+    """Rows with both labels. Repeats stay: they change no week's state, and the aggregate that
+    follows folds them where they are read."""
+    return contract_columns(attendance, "attendance").where(F.col("week_id").isNotNull() & F.col("semester_id").isNotNull())
 
 
 def week_states(attendance: DataFrame) -> DataFrame:

@@ -148,10 +148,13 @@ def course_enrollment_counts(courses: DataFrame, enrollments: DataFrame) -> Data
 
 
 def orphan_attendance(attendance: DataFrame, enrollments: DataFrame) -> DataFrame:
-    """Distinct attendance rows whose enrollment id matches no enrollment (null included)."""
+    """Distinct attendance rows whose enrollment id matches no enrollment (null included).
+
+    Orphans are few, so only they are made distinct.
+    """
     known = enrollments.select("enrollment_id").distinct()
-    return contract_columns(distinct_rows(attendance), "attendance").join(
-        known, "enrollment_id", "left_anti").select(*REQUIRED_COLUMNS["attendance"])
+    orphans = attendance.join(known, "enrollment_id", "left_anti")
+    return contract_columns(distinct_rows(orphans), "attendance")
 
 
 def orphan_enrollment_refs(enrollments: DataFrame, students: DataFrame,
@@ -225,15 +228,14 @@ def duplicate_row_counts(frames: Mapping[str, DataFrame]) -> DataFrame:
     for e in ENTITIES:
         df, key = frames[e], KEY_COLUMNS[e]
         versions = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
-        totals = versions.agg(F.sum("_copies").alias("raw_rows"),
-                              F.count(F.lit(1)).alias("distinct_rows"))
-        keys = versions.select(key).where(F.col(key).isNotNull()).distinct().agg(
-            F.count(F.lit(1)).alias("distinct_keys"))
-        one = F.lit(1).alias("_one")
-        parts.append(totals.select("*", one).join(F.broadcast(keys.select("*", one)), "_one").select(
-            F.lit(e).alias("entity"), F.coalesce("raw_rows", F.lit(0)).cast("long").alias("raw_rows"),
-            "distinct_rows", (F.coalesce("raw_rows", F.lit(0)) - F.col("distinct_rows")).alias("removed"),
-            "distinct_keys"))
+        per_key = versions.groupBy(key).agg(F.sum("_copies").alias("_copies"),
+                                            F.count(F.lit(1)).alias("_versions"))
+        totals = per_key.agg(F.coalesce(F.sum("_copies"), F.lit(0)).alias("raw_rows"),
+                             F.coalesce(F.sum("_versions"), F.lit(0)).alias("distinct_rows"),
+                             F.count(key).alias("distinct_keys"))
+        parts.append(totals.select(
+            F.lit(e).alias("entity"), "raw_rows", "distinct_rows",
+            (F.col("raw_rows") - F.col("distinct_rows")).alias("removed"), "distinct_keys"))
     return _union_all(parts)
 
 

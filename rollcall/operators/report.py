@@ -3,14 +3,15 @@
 Every mart is defined over the "report input": distinct attendance rows joined to distinct
 enrollments and then to distinct named courses, with missing labels read as 0. Materialising
 that join is wasteful and fragile at scale: one enrollment may hold a large share of all
-attendance rows, and repeated enrollment or course keys multiply rows. Instead each mart
-
-1. folds distinct attendance into *cells* - counts per (enrollment, label...) - with a partial
-   (map-side) aggregate, which collapses a hot enrollment to a handful of rows before any
-   shuffle, and
-2. joins the cells to the enrollment -> course mapping and sums the counts. Because a join
-   multiplies rows, summing cell counts over the join gives exactly the counts of the
-   materialised rows.
+attendance rows, and repeated enrollment or course keys multiply rows. There are two ways round:
+
+* Most marts join a narrow projection of distinct attendance to the enrollment -> course mapping
+  and aggregate right after it; adaptive execution splits the partition of a hot enrollment.
+* Marts with one row per enrollment fold distinct attendance into *cells* first - counts per
+  (enrollment, label...) - and join those. Because a join multiplies rows, summing cell counts
+  over it gives exactly the counts of the materialised rows.
+
+Marts that repeats cannot change skip the deduplication.
 """
 
 from __future__ import annotations
@@ -287,9 +288,11 @@ def at_risk_students(attendance: DataFrame, enrollments: DataFrame, courses: Dat
 
 def _student_course_presence(attendance: DataFrame, enrollments: DataFrame,
                              courses: DataFrame) -> DataFrame:
+    # Repeated rows change no set of students, so nothing is made distinct first.
     counts = report_input_counts(attendance, enrollments, courses,
                                  ("semester_id", "course_name", "student_id"),
-                                 labels=("semester_id",), enrollment_columns=("student_id",))
+                                 labels=("semester_id",), enrollment_columns=("student_id",),
+                                 assume_distinct=True)
     return counts.where(F.col("student_id").isNotNull())
 
 
@@ -314,8 +317,8 @@ def approx_distinct_students_per_course(attendance: DataFrame, enrollments: Data
     exact distinct set is ever held. ``lg_config_k=14`` gives about 0.8% standard error; small
     counts are kept exactly by the sketch's coupon list mode.
     """
-    rows = report_input_rows(attendance, ("semester_id",))
-    mapping = enrollment_course_map(enrollments, courses, ("student_id",)).where(
+    rows = report_input_rows(attendance, ("semester_id",), assume_distinct=True)
+    mapping = enrollment_course_map(enrollments, courses, ("student_id",), assume_distinct=True).where(
         F.col("student_id").isNotNull())
     joined = rows.join(mapping, "enrollment_id")
     return joined.groupBy("semester_id", "course_name").agg(
@@ -327,7 +330,8 @@ def student_course_load(attendance: DataFrame, enrollments: DataFrame,
     """Distinct course ids and distinct course names each student attends per semester."""
     counts = report_input_counts(attendance, enrollments, courses,
                                  ("student_id", "semester_id", "course_id", "course_name"),
-                                 labels=("semester_id",), enrollment_columns=("student_id",))
+                                 labels=("semester_id",), enrollment_columns=("student_id",),
+                                 assume_distinct=True)
     return counts.where(F.col("student_id").isNotNull()).groupBy("student_id", "semester_id").agg(
         F.countDistinct("course_id").alias("courses"),
         F.countDistinct("course_name").alias("course_names"))
@@ -397,28 +401,40 @@ def layer_row_counts(attendance: DataFrame, enrollments: DataFrame,
                      courses: DataFrame) -> DataFrame:
     """Row counts at each stage from raw attendance to the report.
 
-    Joined stages are counted by summing cell counts over the joins, so no joined row is
-    materialised.
+    All stages after the first come from one left join of the cells: a joined row adds its cell
+    count to every stage it belongs to. Marks on the mapping say which of the rows that a
+    repeated key multiplies stands for the attendance row and which for the enrollment row.
     """
-    distinct_att = contract_columns(distinct_rows(attendance), "attendance")
-    cells = attendance_cells(attendance)
-    enr = contract_columns(distinct_rows(enrollments), "enrollments")
-    j1 = cells.join(enr, "enrollment_id")
-    crs = broadcast_if_small(contract_columns(distinct_rows(courses), "courses"))
-    j2 = j1.where(F.col("course_id").isNotNull()).join(crs, "course_id")
-    named = j2.where(F.col("course_name").isNotNull())
-    stages = [
-        (1, "raw", attendance.agg(F.count(F.lit(1)).alias("rows"))),
-        (2, "ods", distinct_att.agg(F.count(F.lit(1)).alias("rows"))),
-        (3, "joined_enrollments", j1.agg(F.sum("total_rows").alias("rows"))),
-        (4, "joined_courses", j2.agg(F.sum("total_rows").alias("rows"))),
-        (5, "named", named.agg(F.sum("total_rows").alias("rows"))),
-        (6, "report", named.select(*REPORT_KEYS).distinct().agg(F.count(F.lit(1)).alias("rows"))),
-    ]
-    parts = [frame.select(F.lit(no).cast("int").alias("stage_no"), F.lit(name).alias("stage"),
-                          F.coalesce(F.col("rows").cast("long"), F.lit(0).cast("long")).alias("rows"))
-             for no, name, frame in stages]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    crs = contract_columns(distinct_rows(courses), "courses").where(F.col("course_id").isNotNull())
+    crs = broadcast_if_small(crs.withColumn(
+        "_nth", F.row_number().over(Window.partitionBy("course_id").orderBy("course_name"))))
+    enr = contract_columns(distinct_rows(enrollments), "enrollments").where(
+        F.col("enrollment_id").isNotNull())
+    mapping = enr.join(crs, "course_id", "left").select(
+        "enrollment_id", "course_name", F.col("_nth").isNotNull().alias("_course"),
+        (F.coalesce("_nth", F.lit(1)) == 1).alias("_enrollment"))
+    mapping = mapping.withColumn("_row", F.row_number().over(
+        Window.partitionBy("enrollment_id").orderBy("course_name")))
+    joined = attendance_cells(attendance, keep_null_enrollment=True).join(
+        mapping, "enrollment_id", "left")
+
+    def rows_where(condition):
+        return F.sum(F.when(condition, F.col("total_rows")).otherwise(0))
+
+    groups = joined.groupBy(*REPORT_KEYS).agg(
+        rows_where(F.coalesce("_row", F.lit(1)) == 1).alias("ods"),
+        rows_where(F.col("_enrollment")).alias("joined_enrollments"),
+        rows_where(F.col("_course")).alias("joined_courses"))
+    named = F.col("course_name").isNotNull()
+    totals = groups.agg(
+        F.sum("ods").alias("ods"), F.sum("joined_enrollments").alias("joined_enrollments"),
+        F.sum("joined_courses").alias("joined_courses"),
+        F.sum(F.when(named, F.col("joined_courses"))).alias("named"), F.count_if(named).alias("report"))
+
+    def stage(number, name):
+        return F.struct(F.lit(number).alias("stage_no"), F.lit(name).alias("stage"),
+                        F.coalesce(F.col(name), F.lit(0)).cast("long").alias("rows"))
+
+    raw = attendance.agg(F.count(F.lit(1)).alias("raw")).select(F.inline(F.array(stage(1, "raw"))))
+    return raw.unionByName(totals.select(F.inline(F.array(
+        *[stage(number, name) for number, name in enumerate(totals.columns, start=2)]))))

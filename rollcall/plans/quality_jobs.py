@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rollcall.entities import read_entities, read_table
 from rollcall.operators import quality
-from rollcall.session import new_work_dir, reliable_checkpoint
+from rollcall.session import new_work_dir
 from rollcall.sources.tables import TableStore
 
 
@@ -109,15 +110,14 @@ def faulty_flag_enrollments(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quarantine_invalid_attendance(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct attendance rows split into a clean table and a quarantine table with reasons;
-    returns both tables read back as one frame."""
-    from pyspark.sql import functions as F
+    """Distinct attendance rows with the reasons each fails, stored once in two partitions.
+
+    A reader of ``checked_attendance`` takes the clean or the quarantined rows by a filter on
+    ``quarantined``, which reads only that partition's files.
+    """
     store = TableStore(spark, new_work_dir(spark, "quarantine"))
     flagged = quality.quarantine_reasons(read_table(spark, tables_dir, "attendance"),
                                          read_table(spark, tables_dir, "enrollments"))
-    flagged = reliable_checkpoint(flagged)
-    store.replace_many({"ods_attendance_clean": flagged.where(F.size("reasons") == 0).drop("reasons"),
-                        "quarantine_attendance": flagged.where(F.size("reasons") > 0)})
-    clean = store.read("ods_attendance_clean").withColumn(
-        "reasons", F.array().cast("array<string>"))
-    return clean.unionByName(store.read("quarantine_attendance"))
+    store.replace(flagged.withColumn("quarantined", F.size("reasons") > 0), "checked_attendance",
+                  partition_by=("quarantined",))
+    return store.read("checked_attendance").drop("quarantined")
