@@ -7,7 +7,8 @@ import os
 
 import duckdb
 
-TABLES = ("students", "courses", "enrollments", "attendance", "landing_files", "processed_files")
+TABLES = ("students", "courses", "enrollments", "attendance", "landing_files", "processed_files",
+          "attendance_changes", "student_changes")
 
 
 def duckdb_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

@@ -158,18 +158,26 @@ def test_snapshot_diff_and_upsert(spark):
     assert diff == {"A2": ("changed", 1, 1), "A3": ("removed", 1, 0), "A4": ("added", 0, 1)}
     merged = {r.attendance_id: (r.is_present, r.row_state)
               for r in snapshots.upsert_by_key(old, new, "attendance_id").collect()}
-    assert merged == {"A1": (1, "updated"), "A2": (0, "updated"), "A3": (0, "kept"), "A4": (1, "inserted")}
+    assert merged == {"A1": (1, "kept"), "A2": (0, "updated"), "A3": (0, "kept"), "A4": (1, "inserted")}
 
 
-def test_name_history_reopens_a_returning_name(spark):
+def test_name_history_merges_later_files(spark):
     t = [datetime(2025, 1, d) for d in (1, 2, 3, 4)]
-    rows = [(t[0], "S1", "Ann"), (t[1], "S1", "ANN"), (t[2], "S1", "Ann"), (t[3], "S1", "Ann"),
-            (t[0], "S2", "Bo"), (t[1], "S2", "Bo")]
-    df = spark.createDataFrame(rows, "snapshot_time timestamp, student_id string, student_name string")
-    got = sorted((r.student_id, r.student_name, r.valid_from, r.valid_to, r.is_current)
-                 for r in snapshots.name_history(df).collect())
-    assert got == [("S1", "ANN", t[1], t[2], False), ("S1", "Ann", t[0], t[1], False),
-                   ("S1", "Ann", t[2], None, True), ("S2", "Bo", t[0], t[2], False)]
+    schema = "path string, modified_at timestamp, student_id string, student_name string"
+    first = spark.createDataFrame([("", None, "S1", "Ann"), ("", None, "S1", None), ("", None, "S2", "Bo")], schema)
+    later = spark.createDataFrame([
+        ("b", t[0], "S1", "ANN"), ("a", t[0], "S1", "Zoe"), ("c", t[1], "S1", "Ann"), ("d", t[2], "S1", "Ann"),
+        ("d", t[2], "S3", None), ("e", t[3], "S3", "Cy")], schema)
+    got = {tuple(r) for r in snapshots.name_history(later, snapshots.name_history(first)).collect()}
+    assert got == {("S1", "Ann", None, t[0], False), ("S1", "ANN", t[0], t[1], False), ("S1", "Ann", t[1], None, True),
+                   ("S2", "Bo", None, None, True), ("S3", None, t[2], t[3], False), ("S3", "Cy", t[3], None, True)}
+
+
+def test_stratified_sample_stays_exact_when_the_cutoff_is_too_low(spark):
+    df = spark.range(0, 20_000).select((F.col("id") % 3).alias("s"), "id")
+    usual = sampling.stratified_sample(df, "s", 0.05, 3)
+    tight = sampling.stratified_sample(df, "s", 0.05, 3, margin=-0.2)
+    assert sorted(map(tuple, tight.collect())) == sorted(map(tuple, usual.collect()))
 
 
 def test_batch_decision_rules(spark):

@@ -16,7 +16,7 @@ from rollcall.plans.pipeline import EmptySnapshot, PipelineConfig, csv_loader, r
 from rollcall.sources.listing import list_landing
 from rollcall.sources.tables import TableStore
 
-from test_report_semantics import SAMPLE
+from test_report_semantics import SAMPLE, SAMPLE_REPORT
 
 RUN_TIME = datetime(2025, 4, 9, 10, 30, 0, tzinfo=timezone.utc)
 
@@ -91,14 +91,14 @@ def test_first_run_then_repeat(spark):
     for name in ["raw_students", "raw_courses", "raw_enrollments", "raw_attendance", "ods_students",
                  "ods_courses", "ods_enrollments", "ods_attendance", "report_weekly_attendance_pct"]:
         assert store.exists(name), name
-    assert store.count("report_weekly_attendance_pct") == 57
+    assert store.count("report_weekly_attendance_pct") == len(SAMPLE_REPORT)
     assert dict(store.read("ods_attendance").dtypes)["is_present"] == "boolean"
     exports = visible(config.export_dir)
     assert exports == ["report_weekly_attendance_20250409_103000.csv"]
     with open(os.path.join(config.export_dir, exports[0])) as f:
         lines = f.read().splitlines()
     assert lines[0] == "semester_id,week_id,course_name,attendance_pct"
-    assert len(lines) == 58 and lines[1] == "1,1,Algorithms,100.0"
+    assert len(lines) == 1 + len(SAMPLE_REPORT) and lines[1] == "1,1,Botany,50.0"
     assert len(ledger_rows(spark, config)) == 4
 
     again, _ = run(spark, landing)
@@ -133,7 +133,7 @@ def test_all_mode_runs_when_any_file_is_new(spark):
 def test_only_the_newest_snapshot_is_read(spark):
     landing = Landing()
     tables = sample_tables()
-    landing.put("courses", "20250101_000000", ("course_id", "course_name"), [("C001", "Old")])
+    landing.put("courses", "20250101_000000", ("course_id", "course_name"), [("C1", "Old")])
     landing.put_batch("20250409_103000", tables)
     result, config = run(spark, landing)
     names = {r.course_name for r in TableStore(spark, config.tables_root).read("raw_courses").collect()}
@@ -215,7 +215,7 @@ def test_typed_frames_load_the_same_as_checked_snapshots(spark):
                             export_dir=os.path.join(landing.root, "exports"),
                             landing_dir=folder, run_time=RUN_TIME)
     result = run_pipeline(spark, listing, lambda entity, path: scan_csv(spark, path), config)
-    assert result.status == "loaded" and result.report.count() == 57
+    assert result.status == "loaded" and result.report.count() == len(SAMPLE_REPORT)
 
 
 def test_strict_mode_rejects_odd_flags(spark):

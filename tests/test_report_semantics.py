@@ -1,4 +1,4 @@
-"""The weekly report on small hand-built batches: the reference's sample, a dirty batch that
+"""The weekly report on small hand-built batches: a clean batch, a dirty batch that
 exercises every quirk of deduplication, joining, label fill and grouping, and rounding."""
 
 from __future__ import annotations
@@ -13,15 +13,20 @@ ATT = "attendance_id string, enrollment_id string, week_id bigint, semester_id b
 ENR = "enrollment_id string, student_id string, course_id string"
 CRS = "course_id string, course_name string"
 
-# The sample batch: enrollment, student, course, course name, semester, presence per week.
+# A made-up batch: enrollment, student, course, course name, semester, presence per week.
 SAMPLE = [
-    ("E001", "S001", "C001", "Data Structures", 1, "1101111101111"),
-    ("E002", "S001", "C004", "Statistic", 2, "1111111001111"),
-    ("E003", "S002", "C002", "Algorithms", 1, "1111111111111"),
-    ("E004", "S003", "C001", "Data Structures", 2, "1010110011101"),
-    ("E005", "S003", "C003", "Calculus I", 1, "11110"),
-    ("E006", "S004", "C003", "Calculus I", None, ""),
-    ("E007", "S005", "C004", "Statistic", None, ""),
+    ("E11", "S1", "C1", "Pottery", 1, "1101"),
+    ("E12", "S2", "C1", "Pottery", 1, "1001"),
+    ("E13", "S3", "C1", "Pottery", 1, "0001"),
+    ("E21", "S1", "C2", "Botany", 1, "11"),
+    ("E22", "S4", "C2", "Botany", 1, "01"),
+    ("E31", "S2", "C1", "Pottery", 2, "10"),
+    ("E41", "S5", "C3", "Latin", None, ""),
+]
+# Its report, worked out by hand.
+SAMPLE_REPORT = [
+    (1, 1, "Botany", 50.0), (1, 1, "Pottery", 66.67), (1, 2, "Botany", 100.0), (1, 2, "Pottery", 33.33),
+    (1, 3, "Pottery", 0.0), (1, 4, "Pottery", 100.0), (2, 1, "Pottery", 100.0), (2, 2, "Pottery", 0.0),
 ]
 
 
@@ -37,15 +42,9 @@ def sample_frames(spark):
             spark.createDataFrame(crs, CRS))
 
 
-def test_sample_batch_gives_one_row_per_week(spark):
-    att, enr, crs = sample_frames(spark)
-    rows = report.weekly_attendance_report(att, enr, crs).collect()
-    expected = sorted((sem, week, name, 100.0 if d == "1" else 0.0)
-                      for _, _, _, name, sem, weeks in SAMPLE for week, d in enumerate(weeks, 1))
-    assert sorted(tuple(r) for r in rows) == expected
-    assert len(rows) == 57
-    assert sum(1 for r in rows if r.semester_id == 1) == 31
-    assert sum(1 for r in rows if r.attendance_pct == 0.0) == 10
+def test_sample_batch(spark):
+    rows = report.weekly_attendance_report(*sample_frames(spark)).collect()
+    assert sorted(map(tuple, rows)) == SAMPLE_REPORT
 
 
 def dirty_frames(spark):
