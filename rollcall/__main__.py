@@ -16,7 +16,7 @@ from rollcall.session import build_session
 from rollcall.sources.jdbc import JdbcTarget
 from rollcall.sources.listing import list_landing
 
-JOB_MODULES = ("report_jobs", "quality_jobs", "landing_jobs", "pipeline_jobs")
+JOB_MODULES = ("report_jobs", "quality_jobs", "landing_jobs", "change_jobs", "pipeline_jobs")
 
 
 def find_job(name: str):

@@ -1,6 +1,6 @@
 """Composed jobs.
 
-``report_jobs``, ``quality_jobs``, ``landing_jobs``, ``io_jobs`` and ``pipeline_jobs`` hold one
+``report_jobs``, ``quality_jobs``, ``landing_jobs``, ``change_jobs`` and ``pipeline_jobs`` hold one
 function per published query. Each takes ``(spark, tables_dir)``, reads the Parquet tables it
 needs from ``tables_dir`` and returns a lazy DataFrame (jobs that store tables write them under
 a fresh folder of the shared checkpoint root and return the stored result read back).
