@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from rollcall.llm import (conversations, decontamination, jaccard_join, language, line_runs, nearest_codes, pieces,
                           repeated_text, slots, toxicity)
+from rollcall.llm.components import connected_components
+from rollcall.llm.tables import Workspace
 
 DOCS = "doc_id long, text string, n_words string, spans int, id string, gone string"
 
@@ -65,6 +67,15 @@ def test_jaccard_join_matches_all_pairs(spark, corpus):
     assert sorted(str(r.doc_id) for r in kept.collect()) == sorted([str(a) for a in sets if reach(a) == a] + ["None"] * 2)
 
 
+def test_components_are_the_same_by_shuffles_and_in_one_task(spark):
+    chain = [(i, i + 1) for i in range(40)]
+    links = [*chain, (100, 102), (102, 101), (101, 100), (200, 200), (301, 300), (301, 300)]
+    want = {**{i: 0 for i in range(41)}, 100: 100, 101: 100, 102: 100, 200: 200, 300: 300, 301: 300}
+    for last_links in (0, 5, 1000):
+        found = connected_components(spark.createDataFrame(links, "a long, b long"), Workspace(spark, "components"), last_links)
+        assert {r.node: r.component for r in found.collect()} == want
+
+
 def test_benchmark_passages_match_brute_force(spark, corpus):
     word = re.compile(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
     items = [(1, corpus[2][1]), (2, corpus[2][1]), (3, "a"), (4, None), (5, "--"), (6, corpus[9][1].upper())]
