@@ -8,11 +8,14 @@ import os
 import tempfile
 from datetime import datetime, timezone
 
+import pandas as pd
 import pytest
 
+from rollcall.entities import ENTITIES
 from rollcall.operators.landing import MissingSnapshot
 from rollcall.operators.quality import ContractViolation
-from rollcall.plans.pipeline import EmptySnapshot, PipelineConfig, csv_loader, run_pipeline
+from rollcall.plans import pipeline_jobs
+from rollcall.plans.pipeline import REPORT_TABLE, EmptySnapshot, PipelineConfig, csv_loader, run_pipeline
 from rollcall.sources.listing import list_landing
 from rollcall.sources.tables import TableStore
 
@@ -242,3 +245,24 @@ def test_command_line_run_and_job(spark, capsys, sf_small):
     out = os.path.join(root, "job_out")
     assert main(["job", "weekly_attendance_report", "--tables", sf_small, "--output", out]) == 0
     assert spark.read.parquet(out).count() > 0
+
+
+def test_published_layers_hold_what_was_stored(spark, sf_small):
+    target = pipeline_jobs.embedded_database()
+    pipeline_jobs.publish_layers_to_database(spark, sf_small, target)
+    # A second run replaces the rows of the first.
+    found = {(r.table_name, r.column_no): tuple(r)[2:]
+             for r in pipeline_jobs.publish_layers_to_database(spark, sf_small, target).collect()}
+    want = {}
+    for entity in ENTITIES:
+        table = pd.read_parquet(f"{sf_small}/{entity}.parquet")
+        stored = table.drop_duplicates()
+        if entity == "attendance":
+            # Rows that differ only in the raw flag both stay.
+            stored = stored.assign(is_present=stored["is_present"].fillna(1) != 0)
+        for layer, rows in (("raw", table), ("ods", stored)):
+            for n, c in enumerate(rows.columns, 1):
+                want[f"{layer}_{entity}", n] = (c, len(rows), rows[c].isna().sum(), rows[c].nunique())
+    assert {k: v for k, v in found.items() if k[0] != REPORT_TABLE} == want
+    assert [found[REPORT_TABLE, n][0] for n in range(1, 5)] == [
+        "semester_id", "week_id", "course_name", "attendance_pct"]
