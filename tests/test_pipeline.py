@@ -16,6 +16,7 @@ from rollcall.operators.landing import MissingSnapshot
 from rollcall.operators.quality import ContractViolation
 from rollcall.plans import pipeline_jobs
 from rollcall.plans.pipeline import REPORT_TABLE, EmptySnapshot, PipelineConfig, csv_loader, run_pipeline
+from rollcall.sources.jdbc import read_jdbc_table
 from rollcall.sources.listing import list_landing
 from rollcall.sources.tables import TableStore
 
@@ -266,3 +267,12 @@ def test_published_layers_hold_what_was_stored(spark, sf_small):
     assert {k: v for k, v in found.items() if k[0] != REPORT_TABLE} == want
     assert [found[REPORT_TABLE, n][0] for n in range(1, 5)] == [
         "semester_id", "week_id", "course_name", "attendance_pct"]
+
+
+def test_a_run_sends_the_chosen_tables_to_the_database(spark):
+    landing = Landing()
+    landing.put_batch("20250409_103000")
+    target = pipeline_jobs.embedded_database()
+    run(spark, landing, jdbc=target, jdbc_tables=("ods_courses", REPORT_TABLE))
+    assert read_jdbc_table(spark, target, REPORT_TABLE).count() == len(SAMPLE_REPORT)
+    assert read_jdbc_table(spark, target, "ods_courses").count() == len(sample_tables()["courses"][1])
