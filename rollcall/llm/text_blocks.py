@@ -78,6 +78,15 @@ class Block:
         here = inside[1:-1]
         return np.flatnonzero(here & ~before), np.flatnonzero(here & ~after) + 1
 
+    def joined(self, table: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The words with A-Z as a-z and one space after each: (bytes, starts, ends, text of each word)."""
+        starts, ends = self.words(table)
+        size = ends - starts
+        stops = np.cumsum(size + 1) - 1
+        data = np.full(int((size + 1).sum()), 0x20, np.uint8)
+        data[ranges(stops - size, size)] = LOWER[self.data[ranges(starts, size)]]
+        return data, stops - size, stops, self.text_of(starts)
+
     def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """64-bit hashes of byte spans, never 0; A-Z count as a-z if the block is ``lower``."""
         powers, inverse = _powers(1 << max(21, int(len(self.data) + 1).bit_length()))
