@@ -3,10 +3,10 @@
 Phrases are runs of words inside a piece of text between punctuation marks. A phrase is scored by
 its weakest cut: its count over the counts of the parts before and after the cut.
 
-1. One pass over the texts finds which words and word pairs can be frequent: every task adds up
-   32-bit hashes, and those whose total reaches the minimum set bits in a filter of fixed size. A
-   frequent phrase always passes, because its words and pairs are at least as frequent.
-2. A second pass counts the phrases that pass, by their text. Rare ones that slipped through go.
+1. Passes over the texts find which words, pairs and longer runs can be frequent, one word more each
+   time: 32-bit hashes are counted, and those that reach the minimum set bits in a filter of fixed
+   size. A frequent phrase always passes, because all of its parts are at least as frequent.
+2. A last pass counts the phrases that pass, by their text. Rare ones that slipped through go.
 3. The counts are kept as a sorted stream. In prefix order (by first word, then second, ...) the
    beginnings of a phrase stand right before it, so the last counts met of one, two and three words
    are those of its left parts. In suffix order (by last word, then the one before, ...) the same
@@ -38,7 +38,6 @@ TOP = 2_000
 FILTER_BITS = 26
 MARKS = byte_class(b".,;:!?\n\x0b\x0c\r")
 BLANKS = byte_class(b" \t")
-_BLOCK = 4 << 20
 
 
 class _Words:
@@ -55,38 +54,46 @@ class _Words:
         self.keys = {1: mix(self.word + lang[self.text])}
 
     def phrases(self, n: int) -> np.ndarray:
-        """Hash of the phrase of ``n`` words that starts at each word, for two words or more."""
+        """Hash of the phrase of ``n`` words that starts at each word."""
         if n not in self.keys:
-            before, after = self.phrases(n - 1), np.append(self.word[n - 1:], np.zeros(n - 1, np.uint64))
-            self.keys[n] = mix(before * np.uint64(3) + after[:len(before)])
+            after = np.append(self.word[n - 1:], np.zeros(n - 1, np.uint64))[:len(self.word)]
+            self.keys[n] = mix(self.phrases(n - 1) * np.uint64(3) + after)
         return self.keys[n]
 
+    def candidates(self, n: int, held: np.ndarray | None) -> np.ndarray:
+        """Whether a phrase of ``n`` words starts at each word and both of its parts pass the filter."""
+        if n == 1:
+            return np.ones(len(self.word), bool)
+        parts = self.candidates(n - 1, held)
+        if held is not None:
+            parts = parts & _passes(held, self.phrases(n - 1))
+        return parts & np.append(parts[1:], False)[:len(parts)] & self.follows
 
-def _pair_filter(source: DataFrame, min_count: int, bits: int) -> np.ndarray:
-    """A bitmap of the hashes that words and pairs with ``min_count`` occurrences have."""
+
+def _passes(held: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    bit = keys >> np.uint64(64 - int(64 * len(held) - 1).bit_length())
+    return (held[bit >> np.uint64(6)] >> (bit & np.uint64(63)) & np.uint64(1)).astype(bool)
+
+
+def _with_frequent(held: np.ndarray | None, source: DataFrame, sizes: tuple[int, ...], min_count: int, bits: int) -> np.ndarray:
+    """The filter with the hashes of phrases of these sizes that have ``min_count`` occurrences."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lang = batch.column(2).to_numpy().view(np.uint64)
-            for low, high, block in blocks(batch.column(1), _BLOCK):
+            for low, high, block in blocks(batch.column(1)):
                 words = _Words(block, lang[low:high])
-                found = np.concatenate([words.phrases(1), words.phrases(2)[words.follows]]) >> np.uint64(32)
+                found = np.concatenate([words.phrases(n)[words.candidates(n, held)] for n in sizes]) >> np.uint64(32)
                 found, n = np.unique(found.astype(np.uint32), return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int32)), pa.array(n, pa.int32())], ["key", "n"])
 
     frequent = source.mapInArrow(run, "key int, n int").groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
     bit = F.shiftrightunsigned(F.col("key").cast("bigint").bitwiseAND(0xFFFFFFFF), 32 - bits)
-    cell = F.shiftright(bit, 6).cast("int")
+    one = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit.bitwiseAND(63).cast("int"))
     # Bounded: one row for each 64 bits of the filter.
-    cells = frequent.groupBy(cell.alias("cell")).agg(
-        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit.bitwiseAND(63).cast("int"))).alias("bits")).toPandas()
-    held = np.zeros(1 << (bits - 6), np.uint64)
-    held[cells["cell"].to_numpy(np.int64)] = cells["bits"].to_numpy(np.int64).view(np.uint64)
-    return held
-
-
-def _passes(held: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    bit = keys >> np.uint64(64 - 6 - int(len(held)).bit_length() + 1)
-    return (held[bit >> np.uint64(6)] >> (bit & np.uint64(63)) & np.uint64(1)).astype(bool)
+    cells = frequent.groupBy(F.shiftright(bit, 6).cast("int").alias("cell")).agg(F.bit_or(one).alias("bits")).toPandas()
+    new = np.zeros(1 << (bits - 6), np.uint64) if held is None else held.copy()
+    new[cells["cell"].to_numpy(np.int64)] |= cells["bits"].to_numpy(np.int64).view(np.uint64)
+    return new
 
 
 def phrase_counts(docs: DataFrame, most_words: int = MOST_WORDS, min_count: int = MIN_COUNT, filter_bits: int = FILTER_BITS,
@@ -97,23 +104,22 @@ def phrase_counts(docs: DataFrame, most_words: int = MOST_WORDS, min_count: int
     """
     lang = F.coalesce(F.col(lang_column).cast("string"), F.lit("und"))
     source = docs.select(lang.alias("lang"), text_bytes(text_column).alias("text"), F.xxhash64(lang).alias("lang_hash"))
-    held = _pair_filter(source, min_count, filter_bits)
+    held = _with_frequent(None, source, (1, 2), min_count, filter_bits)
+    for n in range(3, most_words):
+        held = _with_frequent(held, source, (n,), min_count, filter_bits)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lang = batch.column(2).to_numpy().view(np.uint64)
-            for low, high, block in blocks(batch.column(1), _BLOCK):
+            for low, high, block in blocks(batch.column(1)):
                 words = _Words(block, lang[low:high])
                 names = batch.column(0).slice(low, high - low)
                 total = np.bincount(words.text, minlength=high - low)
                 yield pa.RecordBatch.from_arrays([names, pa.array([b""] * len(names)), pa.array(np.zeros(len(names)), pa.int32()),
                                                   pa.array(total)], ["lang", "phrase", "size", "n"])
-                pairs = words.follows & _passes(held, words.phrases(2))
-                runs = _passes(held, words.phrases(1))
                 for n in range(1, most_words + 1):
-                    if n > 1:
-                        runs = pairs if n == 2 else runs & np.append(pairs[n - 2:], np.zeros(n - 2, bool))[:len(pairs)]
-                    at = np.flatnonzero(runs)
+                    wanted = words.candidates(n, held)
+                    at = np.flatnonzero(wanted if n == most_words else wanted & _passes(held, words.phrases(n)))
                     _, first, count = np.unique(words.phrases(n)[at], return_index=True, return_counts=True)
                     at = at[first]
                     text = [words.data[a:b].tobytes() for a, b in zip(words.starts[at], words.ends[at + n - 1])]
