@@ -71,14 +71,14 @@ def enrollment_course_map(enrollments: DataFrame, courses: DataFrame | None,
 
 
 def report_input_rows(attendance: DataFrame, labels: Sequence[str] = LABELS,
-                      assume_distinct: bool = False) -> DataFrame:
+                      assume_distinct: bool = False, keep: Sequence[str] = ()) -> DataFrame:
     """Distinct attendance projected to what the marts need: enrollment, filled labels and the
-    present/absent flags. Rows with no enrollment id can never join and are dropped here, so
-    the filter reaches the Parquet scan."""
+    present/absent flags, with the further columns ``keep``. Rows with no enrollment id can never
+    join and are dropped here, so the filter reaches the Parquet scan."""
     att = attendance if assume_distinct else distinct_rows(attendance)
-    att = contract_columns(att, "attendance").where(F.col("enrollment_id").isNotNull())
+    att = att.where(F.col("enrollment_id").isNotNull())
     present, absent = presence_rule(att)
-    return att.select("enrollment_id", *[filled_label(c).alias(c) for c in labels],
+    return att.select("enrollment_id", *keep, *[filled_label(c).alias(c) for c in labels],
                       present.alias("_present"), absent.alias("_absent"))
 
 

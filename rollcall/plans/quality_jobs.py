@@ -109,15 +109,23 @@ def faulty_flag_enrollments(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.faulty_flag_enrollments(read_table(spark, tables_dir, "attendance"))
 
 
-def quarantine_invalid_attendance(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct attendance rows with the reasons each fails, stored once in two partitions.
+# The two tables of checked attendance. One write fills both, as partitions of one folder.
+CLEAN_TABLE = "checked_attendance/quarantined=false"
+QUARANTINE_TABLE = "checked_attendance/quarantined=true"
 
-    A reader of ``checked_attendance`` takes the clean or the quarantined rows by a filter on
-    ``quarantined``, which reads only that partition's files.
-    """
+
+def split_attendance(store: TableStore, attendance: DataFrame, enrollments: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Store distinct attendance rows in ``CLEAN_TABLE`` and, with reasons, ``QUARANTINE_TABLE``; return both."""
+    flagged = quality.quarantine_reasons(attendance, enrollments)
+    store.replace(flagged.withColumn("quarantined", F.size("reasons") > 0), "checked_attendance", partition_by=("quarantined",))
+    clean, quarantined = (store.read(name, flagged.schema) if store.exists(name) else flagged.limit(0)
+                          for name in (CLEAN_TABLE, QUARANTINE_TABLE))
+    return clean, quarantined
+
+
+def quarantine_invalid_attendance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct attendance rows with the reasons each fails, from the two tables they were split into."""
     store = TableStore(spark, new_work_dir(spark, "quarantine"))
-    flagged = quality.quarantine_reasons(read_table(spark, tables_dir, "attendance"),
-                                         read_table(spark, tables_dir, "enrollments"))
-    store.replace(flagged.withColumn("quarantined", F.size("reasons") > 0), "checked_attendance",
-                  partition_by=("quarantined",))
-    return store.read("checked_attendance").drop("quarantined")
+    clean, quarantined = split_attendance(store, read_table(spark, tables_dir, "attendance"),
+                                          read_table(spark, tables_dir, "enrollments"))
+    return clean.union(quarantined)

@@ -41,6 +41,11 @@ class TableStore:
         else:
             writer.save(self.path(name))
 
+    def replace_partitions(self, df: DataFrame, name: str, partition_by: Sequence[str]) -> None:
+        """Replace the partitions that ``df`` has rows for; the files of all others stay untouched."""
+        df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by) \
+            .parquet(self.path(name))
+
     def replace_many(self, frames: dict[str, DataFrame],
                      on_written: Callable[[str], None] | None = None) -> None:
         """Replace several independent tables with concurrently submitted Spark jobs.
