@@ -3,7 +3,8 @@
 Every task builds a suffix array over its shard of training texts: the positions where a text
 could begin a passage, sorted by the words that follow. All suffixes of all benchmark items are
 then binary-searched in it at once, which gives the verbatim matches and where they stand. Texts
-never leave their task, so the only data that moves is the benchmark, in blocks of bounded size.
+never leave their task, so the only data that moves is the benchmark. It is sent in blocks of bounded
+size, one pass over the texts for each, and no worker holds more than one.
 
 Words are runs of letters and digits (any byte above 127 counts as a letter); A-Z equals a-z. An
 item counts as found where ``window`` of its words in a row occur; an item with fewer words must
@@ -17,10 +18,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .tables import read_table, text_bytes
+from .tables import Workspace, read_table, text_bytes
 from .text_blocks import LETTERS_AND_DIGITS, Block, as_arrays, blocks, lists, ranges
 
 WINDOW = 10
@@ -115,79 +117,95 @@ def _matches(passages: Passages, block: Block, known: list | None) -> tuple[np.n
     return sizes, out
 
 
-def _benchmark_blocks(benchmark: DataFrame, window: int, id_column: str, text_column: str) -> list:
-    """Broadcast windows of the benchmark, a bounded part of its text at a time."""
+def _benchmark_blocks(benchmark: DataFrame, window: int, id_column: str, text_column: str,
+                      block_bytes: int) -> Iterator[tuple[Broadcast, bool]]:
+    """Broadcast windows of the benchmark, a bounded part of its text at a time, and whether it is the last.
+
+    A part is released when the next one is asked for.
+    """
     spark = benchmark.sparkSession
     items = benchmark.select(F.col(id_column).alias("item"), text_bytes(text_column).alias("text")) \
         .where("item IS NOT NULL AND text IS NOT NULL")
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    parts = 1 + total // BENCHMARK_BLOCK_BYTES
-    out = []
+    parts = 1 + total // block_bytes
     for part in range(parts):
         rows = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(parts)) == part).toArrow()
         texts = rows["text"].combine_chunks() if rows.num_rows else pa.array([], pa.binary())
         ids = rows["item"].combine_chunks().to_numpy(zero_copy_only=False)
-        out.append(spark.sparkContext.broadcast(Passages(ids, texts, window)))
-    return out
+        shared = spark.sparkContext.broadcast(Passages(ids, texts, window))
+        yield shared, part == parts - 1
+        shared.destroy()
 
 
-def _search(parts: list, texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, list]]:
-    for low, high, block in blocks(texts):
-        found = None
-        for part in parts:
-            sizes, found = _matches(part.value, block, found)
-        yield low, high, sizes, found
+def _known(spans: pa.Array, items: pa.Array) -> list:
+    """What earlier parts of the benchmark left in the result columns, as ``_matches`` takes it."""
+    return [(np.array([(s["start"], s["end"]) for s in row]), np.array(ids)) if row else None
+            for row, ids in zip(spans.to_pylist(), items.to_pylist())]
 
 
 def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
                             id_column: str = "doc_id", text_column: str = "text",
-                            item_column: str = "item_id") -> DataFrame:
+                            item_column: str = "item_id", block_bytes: int = BENCHMARK_BLOCK_BYTES) -> DataFrame:
     """One row per document: its id, ``n_words``, ``spans`` and ``items``.
 
     ``spans`` are the stretches of words (first, after the last) that stand in the benchmark,
     merged where they touch; ``items`` are the ids of the items found. Both are empty lists for a
     clean document. The other columns of ``docs`` are not read.
     """
-    parts = _benchmark_blocks(benchmark, window, item_column, text_column)
-    item_type = benchmark.schema[item_column].dataType.simpleString()
-    slim = docs.select(F.col(id_column).alias("id"), text_bytes(text_column).alias("text"))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for low, high, sizes, found in _search(parts, batch.column(1)):
-                spans = [x[0] if x else np.zeros((0, 2), np.int64) for x in found]
-                items = [x[1] if x else [] for x in found]
-                joined = np.concatenate(spans)
-                pairs = pa.StructArray.from_arrays(
-                    [pa.array(joined[:, 0], pa.int64()), pa.array(joined[:, 1], pa.int64())], ["start", "end"])
-                bounds = np.concatenate([[0], np.cumsum([len(x) for x in spans])]).astype(np.int32)
-                flat = np.concatenate(items) if any(len(x) for x in items) else []
-                ids = lists(pa.array(flat).cast(arrow_item) if len(flat) else pa.array([], arrow_item),
-                            np.array([len(x) for x in items]), arrow_item)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(low, high - low), pa.array(sizes, pa.int64()),
-                     pa.ListArray.from_arrays(pa.array(bounds), pairs), ids],
-                    ["id", "n_words", "spans", "items"])
-
     arrow_item = benchmark.select(item_column).limit(0).toArrow().schema.field(0).type
+    item_type = benchmark.schema[item_column].dataType.simpleString()
     id_type = docs.schema[id_column].dataType.simpleString()
-    schema = f"id {id_type}, n_words bigint, spans array<struct<start:bigint,end:bigint>>, items array<{item_type}>"
-    return slim.mapInArrow(run, schema).withColumnRenamed("id", id_column)
-
-
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
-                      text_column: str = "text", item_column: str = "item_id") -> DataFrame:
+    schema = f"id {id_type}, text binary, n_words bigint, spans array<struct<start:bigint,end:bigint>>, items array<{item_type}>"
+    work = Workspace(docs.sparkSession, "decontamination")
+
+    def search(part: Broadcast, last: bool):
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for low, high, block in blocks(batch.column(1)):
+                    rows = batch.slice(low, high - low)
+                    known = _known(rows.column(3), rows.column(4)) if batch.num_columns > 2 else None
+                    sizes, found = _matches(part.value, block, known)
+                    spans = [x[0] if x else np.zeros((0, 2), np.int64) for x in found]
+                    items = [x[1] if x else [] for x in found]
+                    joined = np.concatenate(spans)
+                    pairs = pa.StructArray.from_arrays(
+                        [pa.array(joined[:, 0], pa.int64()), pa.array(joined[:, 1], pa.int64())], ["start", "end"])
+                    bounds = np.concatenate([[0], np.cumsum([len(x) for x in spans])]).astype(np.int32)
+                    flat = np.concatenate(items) if any(len(x) for x in items) else []
+                    ids = lists(pa.array(flat).cast(arrow_item) if len(flat) else pa.array([], arrow_item),
+                                np.array([len(x) for x in items]), arrow_item)
+                    # The texts are needed again only if more of the benchmark follows.
+                    texts = pa.nulls(len(rows), pa.binary()) if last else rows.column(1)
+                    yield pa.RecordBatch.from_arrays(
+                        [rows.column(0), texts, pa.array(sizes, pa.int64()), pa.ListArray.from_arrays(pa.array(bounds), pairs), ids],
+                        ["id", "text", "n_words", "spans", "items"])
+        return run
+
+    found = docs.select(F.col(id_column).alias("id"), text_bytes(text_column).alias("text"))
+    parts = _benchmark_blocks(benchmark, window, item_column, text_column, block_bytes)
+    for part, last in parts:
+        found = found.mapInArrow(search(part, last), schema)
+        if last:  # it is read lazily, so this part stays
+            return found.drop("text").withColumnRenamed("id", id_column)
+        found = work.store(found)
+
+
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, text_column: str = "text",
+                      item_column: str = "item_id", block_bytes: int = BENCHMARK_BLOCK_BYTES) -> DataFrame:
     """The documents, all columns kept, in which no window of any benchmark item occurs."""
-    parts = _benchmark_blocks(benchmark, window, item_column, text_column)
-    at = docs.columns.index(text_column)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for low, high, _, found in _search(parts, batch.column(at)):
-                clean = pa.array([x is None for x in found], pa.bool_())
-                yield batch.slice(low, high - low).filter(clean)
-
-    return docs.mapInArrow(run, docs.schema)
+    work = Workspace(docs.sparkSession, "decontamination")
+
+    def clean_of(part: Broadcast):
+        @F.arrow_udf("boolean")
+        def clean(texts: pa.Array) -> pa.Array:
+            return pa.array([x is None for _, _, block in blocks(texts) for x in _matches(part.value, block, None)[1]], pa.bool_())
+        return clean(text_bytes(text_column))
+
+    for part, last in _benchmark_blocks(benchmark, window, item_column, text_column, block_bytes):
+        docs = docs.where(clean_of(part))
+        if last:
+            return docs
+        docs = work.store(docs)
 
 
 def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:

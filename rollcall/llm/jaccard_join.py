@@ -7,9 +7,10 @@ each band of set sizes: similar sets agree on at least one whole segment (pigeon
 * Long sets are indexed by the subset of n-grams in each segment. A set that has more segments to
   itself than it may differ in has no partner and is done. The others look for partners in their
   cheapest segments only: those whose subsets are rarest, as many as the bound asks for.
-* Short sets would have segments of one frequent n-gram, so they get half as many. A segment is
-  then indexed by its subset and by the subset's one-deletion neighbourhood, which finds partners
-  that differ by one n-gram there, and so counts twice against the bound.
+* Short sets would have many empty segments, which unrelated sets share. Where a set may differ
+  from a partner by one n-gram, the whole set is one segment, indexed by itself and by its
+  one-deletion neighbourhood. Where it may differ by more, each n-gram is a segment.
+* Sets of one to three n-grams can only be linked with equal ones and need no search.
 
 Sets that share a wanted segment form a candidate family. Families are compared whole, in blocks
 of bounded size, with exact n-gram counts, so no link is lost and no pair is written out. Equal
@@ -38,7 +39,7 @@ from .text_blocks import SPACE, Block, blocks, lists, mix, ranges
 
 WORDS = 5
 PERCENT = 80
-# Bands hold sets of 2**band n-grams up to twice as many; those below this one use deletions.
+# Bands hold sets of 2**band n-grams up to twice as many; those below this one are short.
 FIRST_LONG_BAND = 5
 # Largest number of sets, and about the n-grams, in a block of a family.
 BLOCK_SETS = 256
@@ -74,13 +75,9 @@ def set_hashes(grams: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return mix(sums[ends] - sums[ends - counts] + counts.astype(np.uint64)) >> np.uint64(1)
 
 
-def _segments(band: np.ndarray, percent: int) -> np.ndarray:
-    """Number of segments of a band, from the most that a set in it may differ from a partner."""
-    largest = 2 ** (band + 1) - 1
-    differ = (100 - percent) * (largest + largest * 100 // percent) // (100 + percent)
-    # Deletions count twice. Long sets get segments to spare, so that they can choose.
-    return np.where(band < FIRST_LONG_BAND, np.maximum(1, (differ + 2) // 2),
-                    np.where(band < 7, 2 * differ + 2, 3 * differ // 2 + 2))
+def _most_apart(size: np.ndarray, percent: int) -> np.ndarray:
+    """The most n-grams by which a set of this size may differ from a partner."""
+    return (100 - percent) * (size + size * 100 // percent) // (100 + percent)
 
 
 def signatures(grams: np.ndarray, counts: np.ndarray, percent: int = PERCENT) -> tuple[np.ndarray, ...]:
@@ -91,16 +88,20 @@ def signatures(grams: np.ndarray, counts: np.ndarray, percent: int = PERCENT) ->
     """
     out = []
     band = np.floor(np.log2(np.maximum(counts, 1))).astype(np.int64)
-    widest = np.floor(counts * 100 / percent)
     for role in (0, 1):
         in_band = band - role
+        apart = _most_apart(2 ** (in_band + 1) - 1, percent)  # for any set of the band
         takes_part = (counts * percent <= 100 * (2 ** band - 1)) & (band > 0) if role else counts > 0
-        chosen = np.flatnonzero(takes_part)
-        size = counts[chosen]
+        chosen = np.flatnonzero(takes_part & (apart > 0))
+        size, in_band, apart = counts[chosen], in_band[chosen], apart[chosen]
+        by_deletion = (in_band < FIRST_LONG_BAND) & (apart == 1)
+        by_gram = (in_band < FIRST_LONG_BAND) & (apart > 1)
+        # Long sets get segments to spare, so that they can choose.
+        pieces = np.where(by_deletion, 1, np.where(by_gram, size, np.where(in_band < 7, 2 * apart + 2, 3 * apart // 2 + 2)))
         owner = np.repeat(np.arange(len(chosen)), size)
         gram = grams[ranges((np.cumsum(counts) - counts)[chosen], size)]
-        pieces = _segments(in_band[chosen], percent)
-        segment = ((gram >> np.uint64(16)) % pieces[owner].astype(np.uint64)).astype(np.int64)
+        segment = np.where(by_gram[owner], ranges(np.zeros(len(chosen), np.int64), size),
+                           ((gram >> np.uint64(16)) % pieces[owner].astype(np.uint64)).astype(np.int64))
         place = (np.cumsum(pieces) - pieces)[owner] + segment
         order = np.argsort(place, kind="stable")
         place, gram, owner = place[order], gram[order], owner[order]
@@ -108,16 +109,13 @@ def signatures(grams: np.ndarray, counts: np.ndarray, percent: int = PERCENT) ->
         sums = np.append(np.uint64(0), np.cumsum(mix(gram)))[np.append(0, np.cumsum(held))]
         subset = sums[1:] - sums[:-1]
         of = np.repeat(np.arange(len(chosen)), pieces)
-        number = ranges(np.zeros(len(chosen), np.int64), pieces)
-        salt = mix((in_band[chosen][of].astype(np.uint64) << np.uint64(40)) + number.astype(np.uint64))
-        short = in_band[chosen] < FIRST_LONG_BAND
-        # Most that a set of this size may differ from any partner.
-        differ = ((100 - percent) * (size + widest[chosen]) // (100 + percent)).astype(np.int64)
+        number = np.where(by_gram[of], 0, ranges(np.zeros(len(chosen), np.int64), pieces))
+        salt = mix((in_band[of].astype(np.uint64) << np.uint64(40)) + number.astype(np.uint64))
         full = np.bincount(of, held > 0, minlength=len(chosen)).astype(np.int64)
-        spare = np.where(short, 0, full - differ - 1)
-        whole = short[of] | (held > 0)
+        spare = np.where(by_deletion, 0, full - _most_apart(size, percent) - 1)
+        whole = held > 0
         out.append((chosen[of[whole]], np.full(whole.sum(), role), mix(subset[whole] + salt[whole]), spare[of[whole]]))
-        less = short[owner]
+        less = by_deletion[owner]
         out.append((chosen[owner[less]], np.full(less.sum(), role),
                     mix(subset[place[less]] - mix(gram[less]) + salt[place[less]]), spare[owner[less]]))
     return tuple(np.concatenate(x) for x in zip(*out))
@@ -142,6 +140,7 @@ def _link_blocks(left: tuple, right: tuple | None, percent: int) -> tuple[np.nda
         common += present[cut:] @ (present if right is None else present[:cut]).T
     size = counts.astype(np.float64)
     both = size[cut:, None] + (size if right is None else size[:cut])[None]
+    common = common.astype(np.float64)  # single precision is exact for the counts, not for their multiples
     near = 100 * common >= percent * (both - common)
     linked = np.zeros((n, n), bool)
     if right is None:

@@ -35,6 +35,8 @@ SPACE_SIGN = "▁"
 KNOWN_WORDS = 500_000
 # Ids that are decoded at a time, unless one text has more.
 DECODED_IDS = 500_000
+# Words of more bytes are cut where no piece reaches across, so unbroken text is many short words.
+LONG_WORD = 48
 _WIDTH = np.int64(1) << 20
 
 
@@ -92,6 +94,11 @@ class PieceModel:
         # The pieces that merging can produce, as search keys: no text is between low and high.
         self.pieces = np.array(whole)
         keys = np.array([texts[i] for i in whole], f"S{self.depth}")
+        # Characters that some piece holds side by side. Between any others a text can be cut.
+        pairs = sorted({name[k:k + 2].replace(SPACE_SIGN, " ").encode() for name in by_name for k in range(len(name) - 1)})
+        ends = np.cumsum([len(x) for x in pairs])
+        together = Block(np.frombuffer(b"".join(pairs), np.uint8), np.append(0, ends), lower=False)
+        self.neighbours = np.sort(together.hashes(together.offsets[:-1], ends))
         self.low = keys
         self.high = np.array([texts[i].ljust(self.depth, b"\xff") for i in whole], f"S{self.depth}")
 
@@ -209,6 +216,20 @@ class Encoder:
         self.keys, self.slots = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         self.ids, self.counts = np.zeros(0, np.int32), np.zeros(0, np.int64)
 
+    def _cuts(self, block: Block, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Where a long word can be cut: between characters that no piece holds side by side."""
+        long = np.flatnonzero(ends - starts > LONG_WORD)
+        at = ranges(starts[long], ends[long] - starts[long])
+        word = np.repeat(long, ends[long] - starts[long])
+        lead = (block.data[at] & 0xC0) != 0x80
+        at, word = at[lead], word[lead]
+        after = np.minimum(np.append(at[1:], len(block.data)), ends[word])
+        inner = np.flatnonzero(word[1:] == word[:-1]) + 1
+        pairs = block.hashes(at[inner - 1], after[inner])
+        known = self.model.neighbours
+        found = known[np.minimum(np.searchsorted(known, pairs), len(known) - 1)]
+        return at[inner[found != pairs]]
+
     def encode(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
         """(ids of all texts end to end, number of ids of each text)."""
         n = len(block.data)
@@ -222,6 +243,10 @@ class Encoder:
         begins[block.offsets[:-1][np.diff(block.offsets) > 0]] = True
         starts = np.flatnonzero(begins)
         ends = np.append(starts[1:], n)
+        if (ends - starts > LONG_WORD).any():
+            begins[self._cuts(block, starts, ends)] = True
+            starts = np.flatnonzero(begins)
+            ends = np.append(starts[1:], n)
         keys, first, which = np.unique(block.hashes(starts, ends), return_index=True, return_inverse=True)
         if len(self.keys) > self.known_words:
             self._forget()

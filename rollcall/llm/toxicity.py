@@ -202,15 +202,16 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, id_column: str = "doc_
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD,
                text_column: str = "text") -> DataFrame:
-    """The documents, all columns kept, that score below ``threshold``."""
-    at = docs.columns.index(text_column)
+    """The documents, all columns kept, that score below ``threshold``.
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for low, high, block in blocks(batch.column(at)):
-                yield batch.slice(low, high - low).filter(pa.array(model.score(block) < threshold))
+    Only texts go to the Python workers and only verdicts come back.
+    """
+    @F.arrow_udf("boolean")
+    def harmless(texts: pa.Array) -> pa.Array:
+        scores = [model.score(block) for _, _, block in blocks(texts)]
+        return pa.array(np.concatenate([np.zeros(0), *scores]) < threshold)
 
-    return docs.mapInArrow(run, docs.schema)
+    return docs.where(harmless(text_bytes(text_column)))
 
 
 def fitted_on_training_folds(docs: DataFrame, labels: DataFrame) -> ToxicityModel:

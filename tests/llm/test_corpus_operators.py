@@ -7,6 +7,7 @@ import os
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -67,6 +68,29 @@ def test_jaccard_join_matches_all_pairs(spark, corpus):
     assert sorted(str(r.doc_id) for r in kept.collect()) == sorted([str(a) for a in sets if reach(a) == a] + ["None"] * 2)
 
 
+def test_unrelated_short_sets_share_no_key():
+    rng = np.random.default_rng(3)
+    for percent in (75, 80, 90):
+        counts = rng.integers(1, 34, 20_000)
+        grams = rng.integers(0, 1 << 63, counts.sum()).astype(np.uint64)
+        which, role, key, _ = jaccard_join.signatures(grams, counts, percent)
+        assert len(np.unique(key)) == len(np.unique(np.stack([key, which.astype(np.uint64)]), axis=1).T)
+
+
+@pytest.mark.parametrize("percent", [75, 80, 90])
+def test_short_sets_with_few_differences_are_linked(spark, percent):
+    rnd = random.Random(percent)
+    rows, sets = [], {}
+    for i in range(400):
+        words = sets[rnd.choice(list(sets))] if i % 3 and sets else [f"w{i}-{k}" for k in range(rnd.randint(1, 40))]
+        words = [w for w in words if rnd.random() > 0.06] + [f"n{i}-{k}" for k in range(rnd.choice([0, 0, 1, 2]))]
+        sets[i] = words or ["x"]
+        rows.append((i, " ".join(sets[i])))
+    links = {i: sum(100 * len({*a} & {*b}) >= percent * len({*a} | {*b}) for b in sets.values()) - 1 for i, a in sets.items()}
+    got = jaccard_join.similar_documents(table(spark, rows), words=1, percent=percent)
+    assert {r.doc_id: r.n_links for r in got.collect()} == links and sum(links.values()) > 100
+
+
 def test_components_are_the_same_by_shuffles_and_in_one_task(spark):
     chain = [(i, i + 1) for i in range(40)]
     links = [*chain, (100, 102), (102, 101), (101, 100), (200, 200), (301, 300), (301, 300)]
@@ -97,6 +121,10 @@ def test_benchmark_passages_match_brute_force(spark, corpus):
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     found = decontamination.find_benchmark_passages(table(spark, corpus), benchmark).collect()
     assert {r.doc_id: (r.n_words, sum(s.end - s.start for s in r.spans), sorted(r["items"])) for r in found} == want
+    found = decontamination.find_benchmark_passages(table(spark, corpus), benchmark, block_bytes=60).collect()
+    assert {r.doc_id: (r.n_words, sum(s.end - s.start for s in r.spans), sorted(r["items"])) for r in found} == want
+    in_parts = decontamination.drop_contaminated(table(spark, corpus), benchmark, block_bytes=60)
+    assert {r.doc_id for r in in_parts.collect()} == {i for i, x in want.items() if not x[1]}
     clean = decontamination.drop_contaminated(table(spark, corpus), benchmark)
     assert {r.doc_id for r in clean.collect()} == {i for i, x in want.items() if not x[1]}
     assert decontamination.drop_contaminated(table(spark, corpus), benchmark.limit(0)).count() == len(corpus)
@@ -137,7 +165,9 @@ def test_pieces_equal_the_library_and_round_trip(spark, corpus):
 
     model = pieces.default_model()
     library = sentencepiece.SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], pieces.MODEL_FILE))
-    odd = ["  a  b ", "a\n\nb", "漢😀z", " ", "A\x00b", "aaaaaaa", " " * 50 + "x", "hahahahaha", "x" * 5000]
+    odd = ["  a  b ", "a\n\nb", "漢😀z", " ", "A\x00b", "aaaaaaa", " " * 50 + "x", "hahahahaha", "x" * 5000,
+           "".join(random.Random(1).choice("漢字的一是了我不人在他有这上们来到时大地为子中你说生国年着就那和要她出也得里后自以会") for _ in range(3000)),
+           "".join(random.Random(2).choice("abcdeé漢字😀") for _ in range(2000)) + " end"]
     rows = corpus + [(1000 + i, t) for i, t in enumerate(odd)]
     encoded = pieces.encode_texts(table(spark, rows), model)
     assert {r.doc_id: r.piece_ids for r in encoded.collect()} == {i: None if t is None else library.encode(t) for i, t in rows}
