@@ -7,6 +7,7 @@ the table. A ``Block`` finds words and hashes any span of bytes without a Python
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -15,6 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 BLOCK_BYTES = 2 << 20
+_TRIM = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -40,6 +42,13 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     return out[0], out[1]
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system: Spark keeps its workers, and with them their peaks."""
+    pa.default_memory_pool().release_unused()
+    if _TRIM:
+        _TRIM(0)
+
+
 def byte_class(pattern: bytes) -> np.ndarray:
     """A table that is true for the byte values in ``pattern``."""
     table = np.zeros(256, bool)
@@ -114,6 +123,7 @@ def as_arrays(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def blocks(column: pa.Array, size: int = BLOCK_BYTES, lower: bool = True) -> Iterator[tuple[int, int, Block]]:
     """(first row, row after the last, block) for runs of texts that hold about ``size`` bytes."""
+    release_memory()
     data, offsets = as_arrays(column)
     first = 0
     while first < len(column):
@@ -122,6 +132,7 @@ def blocks(column: pa.Array, size: int = BLOCK_BYTES, lower: bool = True) -> Ite
         low = offsets[first]
         yield first, end, Block(data[low:offsets[end]], offsets[first:end + 1] - low, lower)
         first = end
+    release_memory()
 
 
 def ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
