@@ -10,9 +10,18 @@ from pyspark.sql import functions as F
 from rollcall.session import new_work_dir
 from rollcall.sources.fs import delete_own_folder
 
+# Texts are long, and Spark's Python workers and its own tasks each hold whole batches of them.
+BATCH_BYTES = "8m"
+_BATCH_SETTING, _DEFAULT_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "67108864b"
 _CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Lower the session's limit for batches sent to Python workers, unless one was chosen."""
+    if spark.conf.get(_BATCH_SETTING) == _DEFAULT_BATCH_BYTES:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+
+
 class Workspace:
     """Writes intermediate results under ``spark.checkpoint.dir`` and reads them back.
 
@@ -22,6 +31,7 @@ class Workspace:
     """
 
     def __init__(self, spark: SparkSession, purpose: str):
+        bound_batches(spark)
         self.spark, self.root = spark, new_work_dir(spark, purpose)
         self._paths: dict[int, str] = {}
         self._kept: list[DataFrame] = []

@@ -15,6 +15,7 @@ from rollcall.llm import (conversations, decontamination, jaccard_join, language
                           repeated_text, slots, toxicity)
 from rollcall.llm.components import connected_components
 from rollcall.llm.tables import Workspace
+from rollcall.session import new_work_dir
 
 DOCS = "doc_id long, text string, n_words string, spans int, id string, gone string"
 
@@ -193,6 +194,18 @@ def test_shards_are_balanced_and_rebalancing_moves_little(spark, corpus):
     assert len(moved) < 215 and max(loads) - min(loads) <= max(sizes.values())
 
 
+def test_slot_map_versions_grow_by_a_shard(spark, corpus):
+    path = new_work_dir(spark, "slot-map-test")
+    dealt = slots.shard_records(table(spark, corpus), shards=4, slots=64, path=path)
+    versions, sizes = slots.SlotMap(spark, path), slots.slot_sizes(dealt)
+    assert versions.rebalance(1, sizes, 5) == 2
+    before, after = ({r.virtual_slot: r.shard for r in versions.read(v).collect()} for v in (1, 2))
+    assert set(before) == set(after) == set(range(64)) and set(after.values()) == set(range(5))
+    # The old version still serves its readers, and most slots stay where they were.
+    assert before == {**before, **{r.virtual_slot: r.shard for r in dealt.collect()}}
+    assert sum(before[s] == after[s] for s in before) >= 32
+
+
 def test_snapshots_collapse_into_the_longest_conversation(spark):
     full = [("user", "hi"), ("assistant", "hello"), ("user", None), (None, "bye")]
     rows = [(c, t, *full[t]) for c, n in ((1, 2), (2, 4), (3, 4), (4, 1)) for t in range(n)]
