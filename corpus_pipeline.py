@@ -13,23 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.llm import decontamination, jaccard_join, line_runs, pieces, toxicity
-from rollcall.llm.tables import Workspace, read_table
-
-# Texts are long, and Spark's Python workers and its own tasks each hold whole batches of them.
-BATCH_BYTES = "8m"
-_DEFAULT_BATCH_BYTES = "67108864b"
-_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-
-
-def _bound_batches(spark: SparkSession) -> None:
-    """Lower the session's limit for batches sent to Python workers, unless one was chosen."""
-    if spark.conf.get(_BATCH_SETTING) == _DEFAULT_BATCH_BYTES:
-        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+from rollcall.llm.tables import Workspace, bound_batches, read_table
 
 
 def drop_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity classifier, fitted on the labelled ones, does not reject."""
-    _bound_batches(spark)
+    bound_batches(spark)
     model = toxicity.fitted_on_training_folds(docs, read_table(spark, sf_dir, "labels"))
     return toxicity.drop_toxic(docs, model)
 
@@ -44,19 +33,19 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document, the one with the smallest id, of each group of near copies."""
-    _bound_batches(spark)
+    bound_batches(spark)
     return jaccard_join.keep_one_of_each_group(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no passage of a benchmark item."""
-    _bound_batches(spark)
+    bound_batches(spark)
     return decontamination.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """SentencePiece ids of each document, decoded again to prove the round trip."""
-    _bound_batches(spark)
+    bound_batches(spark)
     return pieces.encoded_and_decoded(docs, pieces.default_model())
 
 
