@@ -8,7 +8,9 @@ an anti-join removes it. Of equal conversations the smallest id stays, with thei
 Turns are handled in parts of ``PART_TURNS`` turn numbers, so that a conversation of any length is
 spread over tasks and comes out as several rows of text. Rows without a conversation id are
 ignored and exact repeats of a turn count once. A missing turn number sorts first, a missing role
-is written ``unknown`` and a missing text is empty. Only DataFrame functions are used.
+is written ``unknown`` and a missing text is empty. A control token inside a role or text gets a
+space after its first character, so that no logged text can forge a turn. Only DataFrame functions
+are used.
 """
 
 from __future__ import annotations
@@ -20,6 +22,7 @@ from .tables import Workspace, read_table
 
 PART_TURNS = 1024
 TURN_FORMAT = "<|im_start|>%s\n%s<|im_end|>\n"
+CONTROL_TOKENS = r"<(\|im_start\||\|im_end\|)>"
 
 
 def _hashed_turns(turns: DataFrame, work: Workspace, part_turns: int) -> DataFrame:
@@ -60,7 +63,7 @@ def maximal_conversations(turns: DataFrame, turn_format: str = TURN_FORMAT, part
         .agg(F.min("conv").alias("conv"), F.count("*").alias("n_copies"))
     begun = hashed.where("place < turns").select("place", "x", "y").distinct()
     kept = complete.join(begun, ["place", "x", "y"], "left_anti").select("conv", "n_copies")
-    line = F.format_string(turn_format, "role", "text")
+    line = F.format_string(turn_format, *(F.regexp_replace(c, CONTROL_TOKENS, "< $1>") for c in ("role", "text")))
     parts = hashed.join(kept, "conv").groupBy("conv", "part", "turns", "n_copies") \
         .agg(F.array_sort(F.collect_list(F.struct("place", line.alias("line")))).alias("lines"))
     number = F.row_number().over(Window.partitionBy("conv").orderBy("part")) - 1

@@ -57,9 +57,13 @@ def nearest_codes(rows: DataFrame, queries: DataFrame, k: int = NEIGHBOURS) -> D
     pending = work.store(asked.select(F.col("code").alias("q")).distinct())
     closest = Window.partitionBy("q").orderBy("distance", "id")
     best, answers = None, []
+    tasks = rows.sparkSession.sparkContext.defaultParallelism
     for radius in range(SEGMENT_BITS + 1):
-        flips = F.expr(f"filter(sequence(0, {(1 << SEGMENT_BITS) - 1}), m -> bit_count(m) = {radius})")
-        probes = pending.select("q", F.explode(_segments(F.col("q"))).alias("s")) \
+        # A text that Spark turns into one constant array.
+        masks = ",".join(str(m) for m in range(1 << SEGMENT_BITS) if m.bit_count() == radius)
+        flips = F.split(F.lit(masks), ",").cast("array<int>")
+        # Few queries make many probes, so they are dealt out first.
+        probes = pending.repartition(tasks, "q").select("q", F.explode(_segments(F.col("q"))).alias("s")) \
             .select("q", "s.segment", "s.value", F.explode(flips).alias("flip")) \
             .select("q", "segment", F.col("value").bitwiseXOR(F.col("flip")).alias("value"))
         # Spark takes the probes for as few as the queries and would broadcast them.
