@@ -69,6 +69,8 @@ def nearest_codes(rows: DataFrame, queries: DataFrame, k: int = NEIGHBOURS) -> D
         # Spark takes the probes for as few as the queries and would broadcast them.
         met = probes.join(places.hint("merge"), ["segment", "value"]).select("q", "code").distinct() \
             .withColumn("distance", F.bit_count(F.col("q").bitwiseXOR(F.col("code"))))
+        # Every code has an id, so one with k closer codes is out. Equal distances stay until ids decide.
+        met = met.withColumn("n", F.rank().over(Window.partitionBy("q").orderBy("distance"))).where(F.col("n") <= k).drop("n")
         found = met.join(index, "code").select("q", "distance", "code", F.posexplode("ids").alias("copy", "id"))
         if best is not None:
             found = found.union(best.join(pending, "q", "left_semi")).distinct()
