@@ -5,8 +5,9 @@ A known word adds its log frequencies; an unseen word falls back to its longest
 known, from ``MAX_ORDER`` characters down to one, and adds their mean. The language with the
 highest total wins; its posterior probability is the score.
 
-The model is fitted on at most ``max_documents`` labelled texts, picked by a hash of the id, and
-keeps at most ``max_entries`` words and n-grams, so its size is bounded. Texts are read whole. A
+The model is fitted on at most ``max_documents`` labelled texts, picked by a hash of the id. All
+their words and n-grams count. Each is stored under a key of ``KEY_BITS`` bits, which bounds the
+model's size; two that share a key add up their counts. Texts are read whole. A
 null text or one without a letter is ``und`` with score 0, and so is every text if nothing is
 labelled. A text in which nothing is known takes the most frequent language and its share.
 """
@@ -25,7 +26,7 @@ from .tables import fold, read_table, text_bytes
 from .text_blocks import LETTERS_AND_DIGITS, Block, blocks, mix, ranges
 
 MAX_DOCUMENTS = 20_000
-MAX_ENTRIES = 200_000
+KEY_BITS = 21
 MAX_ORDER = 4
 UNKNOWN = "und"
 _WORD = LETTERS_AND_DIGITS.copy()
@@ -49,9 +50,13 @@ def _grams(block: Block, starts: np.ndarray, ends: np.ndarray, order: int) -> tu
     return word[last], mix(block.hashes(at[last], end[last]) + np.uint64(order))
 
 
+def _keys(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(64 - KEY_BITS)).astype(np.int32)
+
+
 @dataclass
 class LanguageModel:
-    """Sorted hashes of words and n-grams with one column of log frequencies per language."""
+    """Sorted keys of words and n-grams with one column of log frequencies per language."""
 
     languages: list[str]
     prior: np.ndarray
@@ -59,9 +64,10 @@ class LanguageModel:
     logs: np.ndarray
 
     def _find(self, hashes: np.ndarray) -> np.ndarray:
-        """Row of each hash in the model, -1 for an unknown one."""
-        at = np.minimum(np.searchsorted(self.keys, hashes), len(self.keys) - 1)
-        return np.where(self.keys[at] == hashes, at, -1)
+        """Row of each hash's key in the model, -1 for an unknown one."""
+        wanted = _keys(hashes)
+        at = np.minimum(np.searchsorted(self.keys, wanted), len(self.keys) - 1)
+        return np.where(self.keys[at] == wanted, at, -1)
 
     def predict(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
         """(language number, posterior) for each text of a block."""
@@ -92,9 +98,8 @@ class LanguageModel:
         return best, 1 / np.exp(totals - totals.max(1, keepdims=True)).sum(1)
 
 
-def fit_language_model(docs: DataFrame, max_documents: int = MAX_DOCUMENTS, max_entries: int = MAX_ENTRIES,
-                       id_column: str = "doc_id", text_column: str = "text",
-                       language_column: str = "lang") -> LanguageModel | None:
+def fit_language_model(docs: DataFrame, max_documents: int = MAX_DOCUMENTS, id_column: str = "doc_id",
+                       text_column: str = "text", language_column: str = "lang") -> LanguageModel | None:
     """Count words and n-grams per language on a bounded sample; None if nothing is labelled."""
     labelled = docs.where(F.col(language_column).isNotNull() & F.col(text_column).isNotNull())
     chosen = labelled.select(F.col(id_column).alias("id")).where("id IS NOT NULL").distinct() \
@@ -114,28 +119,28 @@ def fit_language_model(docs: DataFrame, max_documents: int = MAX_DOCUMENTS, max_
                     word, hashes = _grams(block, starts, ends, order) if order else (
                         np.arange(len(starts)), mix(block.hashes(starts, ends)))
                     for k, name in enumerate(labels):
-                        found, n = np.unique(hashes[lang[word] == k], return_counts=True)
+                        found, n = np.unique(_keys(hashes[lang[word] == k]), return_counts=True)
                         yield pa.RecordBatch.from_arrays(
-                            [pa.array([name] * len(found), pa.string()), pa.array(np.full(len(found), order)),
-                             pa.array(found.view(np.int64)), pa.array(n)], ["lang", "level", "h", "n"])
-
-    counts = rows.mapInArrow(count, "lang string, level bigint, h bigint, n bigint") \
-        .groupBy("level", "h", "lang").agg(F.sum("n").alias("n")) \
-        .groupBy("level", "h").agg(F.sum("n").alias("n"), F.map_from_entries(
-            F.collect_list(F.struct("lang", "n"))).alias("by"))
-    top = counts.where("n > 1").orderBy(F.desc("n"), "level", "h").limit(max_entries).toPandas()
+                            [pa.array([name] * len(found), pa.string()), pa.array(np.full(len(found), order, np.int32)),
+                             pa.array(found), pa.array(n)], ["lang", "level", "key", "n"])
+
     sizes = rows.groupBy("lang").agg(F.count("*").alias("n")).orderBy("lang").toPandas()
     if sizes.empty:
         return None
     languages = sizes["lang"].tolist()
-    tally = np.array([[by.get(name, 0) for name in languages] for by in top["by"]], float).reshape(len(top), len(languages))
-    level = top["level"].to_numpy()
+    # At most 2 ** KEY_BITS keys for each language. A key that levels share belongs to the lowest.
+    number = F.array_position(F.array(*map(F.lit, languages)), F.col("lang")).cast("int") - 1
+    counts = rows.mapInArrow(count, "lang string, level int, key int, n bigint") \
+        .groupBy("key", number.alias("lang")).agg(F.min("level").alias("level"), F.sum("n").alias("n")).toPandas()
+    keys, row = np.unique(counts["key"].to_numpy(np.int32), return_inverse=True)
+    logs = np.zeros((len(keys), len(languages)), np.float32)
+    logs[row, counts["lang"]] = counts["n"]
+    level = np.full(len(keys), MAX_ORDER)
+    np.minimum.at(level, row, counts["level"].to_numpy())
     for order in np.unique(level):
         here = level == order
-        tally[here] = np.log((tally[here] + 0.5) / (tally[here].sum(0) + 0.5 * here.sum()))
-    keys = top["h"].to_numpy(np.int64).view(np.uint64)
-    order = np.argsort(keys)
-    return LanguageModel(languages, (sizes["n"] / sizes["n"].sum()).to_numpy(float), keys[order], tally[order])
+        logs[here] = np.log((logs[here] + 0.5) / (logs[here].sum(0, dtype=float) + 0.5 * here.sum()))
+    return LanguageModel(languages, (sizes["n"] / sizes["n"].sum()).to_numpy(float), keys, logs)
 
 
 def identify_language(docs: DataFrame, model: LanguageModel | None, id_column: str = "doc_id",
