@@ -217,3 +217,9 @@ def record_processed(spark: SparkSession, ledger_path: str, paths: Sequence[str]
     if new:
         spark.createDataFrame([(p,) for p in new], LEDGER_DDL).write.mode("append").parquet(ledger_path)
     return len(new)
+
+
+def record_files(spark: SparkSession, ledger_path: str, files: DataFrame) -> None:
+    """Append every ``path`` of ``files`` that the ledger does not name; for any number of files."""
+    paths = files.select(F.col("path").alias(LEDGER_COLUMN)).distinct()
+    paths.join(open_ledger(spark, ledger_path), LEDGER_COLUMN, "left_anti").write.mode("append").parquet(ledger_path)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rollcall.entities import read_table
-from rollcall.operators import landing
+from rollcall.operators import landing, schedule
 from rollcall.session import new_work_dir
 
 
@@ -110,3 +110,8 @@ def mark_processed(spark: SparkSession, tables_dir: str) -> DataFrame:
     paths = [r["path"] for r in chosen.collect()]
     landing.record_processed(spark, ledger_path, paths)
     return spark.read.parquet(ledger_path)
+
+
+def nightly_schedule_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which nightly runs would load, skip or fail, and how many files are lost for good."""
+    return schedule.replay_nights(_discovered(spark, tables_dir))

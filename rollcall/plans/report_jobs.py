@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.entities import read_table
-from rollcall.operators import core, history, ordering, report, sampling
+from rollcall.operators import catalogue, core, disclosure, history, ordering, report, sampling
+from rollcall.session import new_work_dir
+from rollcall.sources.tables import TableStore
 
 
 def _acs(spark: SparkSession, tables_dir: str):
@@ -196,3 +198,21 @@ def stratified_attendance_sample(spark: SparkSession, tables_dir: str, fraction:
     rows = core.join_courses(core.join_enrollments(att, enr), crs).where(
         F.col("course_name").isNotNull())
     return sampling.stratified_sample(rows, "course_name", fraction, seed)
+
+
+def _stored_counts(spark: SparkSession, tables_dir: str, by: tuple[str, ...], labels: tuple[str, ...]) -> DataFrame:
+    """Counts of the report input by ``by``, stored because several steps read them."""
+    store = TableStore(spark, new_work_dir(spark, "counts"))
+    store.replace(report.report_input_counts(*_acs(spark, tables_dir), by, labels, ("student_id",)), "counts")
+    return store.read("counts")
+
+
+def public_attendance_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly and term attendance for publication, without figures about few students."""
+    return disclosure.hide_small_groups(_stored_counts(
+        spark, tables_dir, ("semester_id", "course_name", "week_id", "student_id"), report.LABELS))
+
+
+def fair_course_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Attendance of each course after allowing for students who miss classes everywhere."""
+    return catalogue.compare_fairly(_stored_counts(spark, tables_dir, ("student_id", "course_name"), ()))
