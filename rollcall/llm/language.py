@@ -128,15 +128,13 @@ def fit_language_model(docs: DataFrame, max_documents: int = MAX_DOCUMENTS, id_c
     if sizes.empty:
         return None
     languages = sizes["lang"].tolist()
-    # At most 2 ** KEY_BITS keys for each language. A key that levels share belongs to the lowest.
-    number = F.array_position(F.array(*map(F.lit, languages)), F.col("lang")).cast("int") - 1
-    counts = rows.mapInArrow(count, "lang string, level int, key int, n bigint") \
-        .groupBy("key", number.alias("lang")).agg(F.min("level").alias("level"), F.sum("n").alias("n")).toPandas()
-    keys, row = np.unique(counts["key"].to_numpy(np.int32), return_inverse=True)
-    logs = np.zeros((len(keys), len(languages)), np.float32)
-    logs[row, counts["lang"]] = counts["n"]
-    level = np.full(len(keys), MAX_ORDER)
-    np.minimum.at(level, row, counts["level"].to_numpy())
+    # At most 2 ** KEY_BITS rows of small numbers. A key that levels share belongs to the lowest.
+    counts = rows.mapInArrow(count, "lang string, level int, key int, n bigint").groupBy("key").agg(
+        F.min("level").alias("level"),
+        *(F.coalesce(F.sum(F.when(F.col("lang") == name, F.col("n"))), F.lit(0)).cast("float").alias(f"n{i}")
+          for i, name in enumerate(languages))).orderBy("key").toPandas()
+    keys, level = counts["key"].to_numpy(np.int32), counts["level"].to_numpy()
+    logs = counts[[f"n{i}" for i in range(len(languages))]].to_numpy(np.float32)
     for order in np.unique(level):
         here = level == order
         logs[here] = np.log((logs[here] + 0.5) / (logs[here].sum(0, dtype=float) + 0.5 * here.sum()))
