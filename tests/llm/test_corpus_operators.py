@@ -161,6 +161,19 @@ def test_shared_lines_go_but_for_the_last_document(spark):
     assert line_runs.without_shared_lines(table(spark, rows[:4])).where(F.contains("text", F.lit("many"))).count() == 2
 
 
+def test_line_runs_stay_exact_over_several_compactions(spark):
+    rnd, held = random.Random(8), collections.defaultdict(list)
+    index = line_runs.LineRuns(Workspace(spark, "runs-test"), fanout=2)
+    for batch in range(7):
+        run = [(line, rnd.randint(1, 3), 10 * batch + rnd.randint(0, 9)) for line in rnd.sample(range(12), 5)]
+        for line, documents, last in run:
+            held[line].append((documents, last))
+        index.add(spark.createDataFrame(run, "line long, documents long, last long"))
+        want = {(line, sum(n for n, _ in rows), max(last for _, last in rows)) for line, rows in held.items()}
+        assert {tuple(r) for r in index.shared_by(5).collect()} == {w for w in want if w[1] >= 5}
+    assert [len(level) for level in index.levels] == [1, 1, 1]
+
+
 def test_pieces_equal_the_library_and_round_trip(spark, corpus):
     import sentencepiece
 
@@ -243,6 +256,15 @@ def test_language_model_backs_off_to_n_grams(spark):
     assert language.fit_language_model(docs.limit(0)) is None
 
 
+def test_language_model_learns_words_seen_once(spark):
+    words = {"de": ["w%sx" % c * 3 for c in "abcdefgh"], "en": ["v%sx" % c * 3 for c in "abcdefgh"]}
+    rows = [(i, " ".join(ws), lang) for i, (lang, ws) in enumerate(words.items())]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    probe = spark.createDataFrame([(i, w) for i, w in enumerate(words["de"] + words["en"])], "doc_id long, text string")
+    found = language.identify_language(probe, language.fit_language_model(docs)).orderBy("doc_id").collect()
+    assert [r.lang_pred for r in found] == ["de"] * 8 + ["en"] * 8
+
+
 def test_toxicity_ignores_which_group_is_named(spark):
     # "muslims" stands mostly in abusive training texts, "christians" never does.
     rows = [(i, "muslims are idiots" if i % 3 == 0 else "what idiots they are" if i % 3 == 1 else "a nice day for all", int(i % 3 < 2))
