@@ -163,7 +163,7 @@ def test_shared_lines_go_but_for_the_last_document(spark):
 
 def test_line_runs_stay_exact_over_several_compactions(spark):
     rnd, held = random.Random(8), collections.defaultdict(list)
-    index = line_runs.LineRuns(Workspace(spark, "runs-test"), fanout=2)
+    index = line_runs.LineRuns(Workspace(spark, "runs-test"))
     for batch in range(7):
         run = [(line, rnd.randint(1, 3), 10 * batch + rnd.randint(0, 9)) for line in rnd.sample(range(12), 5)]
         for line, documents, last in run:
@@ -171,7 +171,64 @@ def test_line_runs_stay_exact_over_several_compactions(spark):
         index.add(spark.createDataFrame(run, "line long, documents long, last long"))
         want = {(line, sum(n for n, _ in rows), max(last for _, last in rows)) for line, rows in held.items()}
         assert {tuple(r) for r in index.shared_by(5).collect()} == {w for w in want if w[1] >= 5}
-    assert [len(level) for level in index.levels] == [1, 1, 1]
+    assert all(index.levels) and len(index.levels) == 3
+    lines = [r.line for name in index.levels for r in spark.table(name).collect()]
+    assert sorted(lines) == sorted(held)  # a line stands in one run only
+    index.close()
+    assert not [t for t in spark.catalog.listTables() if t.name.startswith("line_run_")]
+
+
+def test_joining_and_merging_line_runs_needs_no_shuffle(spark):
+    index = line_runs.LineRuns(Workspace(spark, "runs-test"))
+    for batch in range(3):
+        index.add(spark.range(50 * batch, 50 * batch + 100).groupBy(F.col("id").alias("line")).agg(
+            F.count("*").alias("documents"), F.max("id").alias("last")))
+    run = spark.table(index.levels[0])
+    for plan in (index._without(run, index.levels), index._joined(run, index.levels[1], "full")):
+        assert "Exchange" not in plan._jdf.queryExecution().executedPlan().toString()
+    index.close()
+
+
+def brute_force_lines(rows):
+    """Number of lines, lines dropped and the kept text of each document, by counting all lines."""
+    def key(line):
+        key = line.strip(" \t\n\x0b\x0c\r")
+        return low(key) if len(key) >= 40 else None
+
+    held = collections.defaultdict(set)
+    for i, text in rows:
+        for line in (text or "").split("\n"):
+            held[key(line)].add(i)
+    gone = {k: max(ids) for k, ids in held.items() if k is not None and len(ids) >= 5}
+    out = {}
+    for i, text in rows:
+        lines = (text or "").split("\n")
+        kept = [line for line in lines if i >= gone.get(key(line), i)]
+        out[i] = (len(lines), len(lines) - len(kept), "\n".join(kept))
+    return out
+
+
+def test_shared_lines_match_brute_force(spark):
+    rnd = random.Random(11)
+    pool = ["%s line number %d with some more words behind it" % (rnd.choice("aÄB"), i) for i in range(40)] + ["short", "", " \t"]
+    rows = [(i, "\n".join(rnd.choice([str.upper, str, "\t{} ".format])(rnd.choice(pool)) for _ in range(rnd.randint(1, 6))))
+            for i in range(90)] + [(200, None), (201, ""), (202, "\n".join(pool * 200)), (203, "\n\n")]
+    rows = [(i, t and t.replace("ä", "Ä")) for i, t in rows]
+    cut = line_runs.drop_shared_lines(table(spark, rows))
+    got = {r.doc_id: (r.n_lines, r.n_lines - r.n_kept, r.kept)
+           for r in cut.select("doc.doc_id", "n_lines", "n_kept", "kept").collect()}
+    assert got == brute_force_lines(rows)
+    assert line_runs.drop_shared_lines(table(spark, [])).count() == 0
+
+
+def test_line_index_takes_documents_of_a_later_call(spark):
+    line = "A line of more than forty characters, for all documents."
+    index = line_runs.LineRuns(Workspace(spark, "runs-test"))
+    first = line_runs.drop_shared_lines(table(spark, [(i, line) for i in range(10, 14)]), index=index)
+    assert first.where("kept = ''").count() == 0
+    later = line_runs.drop_shared_lines(table(spark, [(1, line), (2, "own")]), index=index)
+    assert {r.kept for r in later.collect()} == {"", "own"}
+    index.close()
 
 
 def test_pieces_equal_the_library_and_round_trip(spark, corpus):
