@@ -7,8 +7,9 @@ import tempfile
 from datetime import datetime
 
 from rollcall.operators.report import weekly_attendance_report
+from rollcall.sources.tables import TableStore
 from rollcall.streaming import attendance as sa
-from rollcall.streaming import drain
+from rollcall.streaming import corrections, drain
 from rollcall.streaming import files as sf
 
 from test_report_semantics import ATT, dirty_frames
@@ -97,3 +98,39 @@ def test_hourly_arrivals_keep_late_files(spark):
     assert got == sorted([("students", datetime(2025, 1, 1, 10), 2, 7),
                           ("courses", datetime(2025, 1, 1, 11), 1, 5),
                           ("students", datetime(2024, 12, 1, 8), 1, 6)])
+
+
+def test_corrections_count_by_file_time_in_any_reading_order(spark):
+    # Made-up records: f2 is the later file, and a third file is not in the listing.
+    root = tempfile.mkdtemp(prefix="run-")
+    files = spark.createDataFrame([("f1", datetime(2024, 1, 1)), ("f2", datetime(2024, 1, 2))], "path string, modified_at timestamp")
+    course_map = spark.createDataFrame([("E", "Art"), ("F", "Law")], "enrollment_id string, course_name string")
+    stored = spark.createDataFrame([("a", "E", 1, 1, 1), ("a", "E", 1, 1, 1), ("b", "E", 1, 1, 0), ("c", "F", 1, 1, 1)], ATT)
+    arriving = "path string, " + ATT
+    state = corrections.AttendanceCorrections(TableStore(spark, f"{root}/tables"), files, course_map, f"{root}/ledger")
+
+    def report():
+        return {(r.semester_id, r.week_id, r.course_name): r.attendance_pct for r in state.report().collect()}
+
+    def run(*groups):
+        drop_files(spark, groups, f"{root}/in", arriving)
+        stream = spark.readStream.schema(arriving).option("maxFilesPerTrigger", 1).parquet(f"{root}/in")
+        drain(state.start(stream, f"{root}/ckpt"))
+
+    state.begin(stored)
+    assert report() == {(1, 1, "Art"): 50.0, (1, 1, "Law"): 100.0}
+    # Record c moves to another course; the older file's word on it comes too late.
+    run([("f2", "c", "E", 1, 1, 0)], [("f1", "c", "F", 1, 1, 1), ("f1", "b", "E", 1, 1, 1)])
+    assert report() == {(1, 1, "Art"): 66.67}
+    state.merge()
+    state.begin(stored)  # a restart keeps what is stored
+    # A file's rows may come in several triggers, repeated, and differ only in the flag.
+    run([("f2", "c", "E", 1, 1, 0), ("f2", "c", "E", 1, 1, 2), ("f3", "a", "E", 1, 1, 0)], [("f3", "z", "E", 1, 1, 0)])
+    assert report() == {(1, 1, "Art"): 75.0}
+    before = report()
+    last = spark.createDataFrame([("f3", "z", "E", 1, 1, 0)], arriving)
+    state.take_in(last, 3)  # a failed trigger is repeated
+    assert report() == before
+    merged = sorted((r.attendance_id, r.enrollment_id, r.is_present) for r in state.merge().collect())
+    assert merged == [("a", "E", True), ("b", "E", True), ("c", "E", False), ("c", "E", True)]
+    assert sorted(r.filename for r in spark.read.parquet(f"{root}/ledger").collect()) == ["f1", "f2"]
