@@ -27,9 +27,9 @@ def test_stream_dedup_survives_a_restart(spark):
     a1, a2 = ("A1", "E1", 1, 1, 1), ("A2", "E1", 2, 1, 0)
     a2_other = ("A2", "E1", 2, 1, 2)          # same id, other flag: a different row
     drop_files(spark, [[a1, a1], [a2]], watched, ATT)
-    drain(sa.start_dedup_landing(sa.attendance_stream(spark, watched), table, ckpt))
+    drain(sa.start_dedup_landing(sa.attendance_stream(spark, watched, 1), table, ckpt))
     drop_files(spark, [[a1, a2_other], [a2]], watched, ATT)
-    drain(sa.start_dedup_landing(sa.attendance_stream(spark, watched), table, ckpt))
+    drain(sa.start_dedup_landing(sa.attendance_stream(spark, watched, 1), table, ckpt))
     got = sorted(tuple(r) for r in spark.read.parquet(table).collect())
     assert got == sorted([a1, a2, a2_other])
 
@@ -42,7 +42,7 @@ def test_live_report_equals_the_batch_report(spark):
     course_map = sa.store_course_map(spark, enr, crs, f"{root}/map")
     for wave in (rows[:6], rows[6:]):
         drop_files(spark, [wave[:3], wave[3:]], watched, ATT)
-        report = sa.weekly_report_stream(sa.attendance_stream(spark, watched), course_map)
+        report = sa.weekly_report_stream(sa.attendance_stream(spark, watched, 1), course_map)
         drain(sa.start_report(report, table, ckpt))
     live = spark.read.parquet(table).select("semester_id", "week_id", "course_name", "attendance_pct")
     assert sorted(map(tuple, live.collect())) == sorted(
@@ -74,7 +74,7 @@ def test_file_pickup_takes_each_file_once_across_a_restart(spark):
     ledger = spark.createDataFrame([("/landing/courses_seen.csv",)], "filename string")
     for wave in (first, second):
         drop_files(spark, [wave], watched, LISTING)
-        drain(sf.start_snapshot_ingest(sf.arrival_stream(spark, watched), ledger, ingest, ckpt))
+        drain(sf.start_snapshot_ingest(sf.arrival_stream(spark, watched, 1), ledger, ingest, ckpt))
     summary = {r.entity: (r.path, r.files_ingested) for r in ingest.summary().collect()}
     assert summary == {"students": ("/landing/students_d.csv", 2),
                        "courses": ("/landing/courses_a.csv", 2)}
@@ -93,7 +93,7 @@ def test_hourly_arrivals_keep_late_files(spark):
     late = [("/landing/students_c.csv", datetime(2024, 12, 1, 8, 30), 6)]
     for wave in ([rows], [late]):
         drop_files(spark, wave, watched, LISTING)
-        drain(sf.start_hourly_arrivals(sf.arrival_stream(spark, watched), table, ckpt))
+        drain(sf.start_hourly_arrivals(sf.arrival_stream(spark, watched, 1), table, ckpt))
     got = sorted(tuple(r) for r in spark.read.parquet(table).orderBy("window_start").collect())
     assert got == sorted([("students", datetime(2025, 1, 1, 10), 2, 7),
                           ("courses", datetime(2025, 1, 1, 11), 1, 5),
@@ -134,3 +134,13 @@ def test_corrections_count_by_file_time_in_any_reading_order(spark):
     merged = sorted((r.attendance_id, r.enrollment_id, r.is_present) for r in state.merge().collect())
     assert merged == [("a", "E", True), ("b", "E", True), ("c", "E", False), ("c", "E", True)]
     assert sorted(r.filename for r in spark.read.parquet(f"{root}/ledger").collect()) == ["f1", "f2"]
+
+
+def test_waiting_files_are_taken_in_one_trigger(spark):
+    root = tempfile.mkdtemp(prefix="run-")
+    rows = [("A1", "E1", 1, 1, 1), ("A2", "E1", 2, 1, 0), ("A1", "E1", 1, 1, 1)]
+    drop_files(spark, [[r] for r in rows], f"{root}/in", ATT)
+    query = sa.start_dedup_landing(sa.attendance_stream(spark, f"{root}/in"), f"{root}/out", f"{root}/ckpt", 2)
+    drain(query)
+    assert [p["numInputRows"] for p in query.recentProgress if p["numInputRows"]] == [3]
+    assert sorted(map(tuple, spark.read.parquet(f"{root}/out").collect())) == sorted(set(rows))
