@@ -144,3 +144,20 @@ def test_waiting_files_are_taken_in_one_trigger(spark):
     drain(query)
     assert [p["numInputRows"] for p in query.recentProgress if p["numInputRows"]] == [3]
     assert sorted(map(tuple, spark.read.parquet(f"{root}/out").collect())) == sorted(set(rows))
+
+
+def test_snapshots_already_replaced_are_not_loaded(spark):
+    root = tempfile.mkdtemp(prefix="run-")
+    loaded = []
+
+    def load(entity, path):
+        loaded.append(path)
+        return spark.createDataFrame([(path,)], "path string")
+
+    paths = [f"/landing/students_2025010{d}_000000.csv" for d in (1, 2, 3)]
+    drop_files(spark, [[(p, day(n), 10)] for n, p in enumerate(paths, 1)], f"{root}/in", LISTING)
+    ingest = sf.SnapshotIngest(spark, f"{root}/tables", load)
+    ledger = spark.createDataFrame([], "filename string")
+    drain(sf.start_snapshot_ingest(sf.arrival_stream(spark, f"{root}/in"), ledger, ingest, f"{root}/ckpt", partitions=2))
+    assert loaded == [paths[-1]]
+    assert [tuple(r) for r in ingest.summary().collect()] == [("students", paths[-1], 3)]
