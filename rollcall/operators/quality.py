@@ -152,7 +152,7 @@ def orphan_attendance(attendance: DataFrame, enrollments: DataFrame) -> DataFram
 
     Orphans are few, so only they are made distinct.
     """
-    known = enrollments.select("enrollment_id").distinct()
+    known = enrollments.select("enrollment_id")
     orphans = attendance.join(known, "enrollment_id", "left_anti")
     return contract_columns(distinct_rows(orphans), "attendance")
 

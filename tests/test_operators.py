@@ -6,6 +6,7 @@ from __future__ import annotations
 import contextlib
 import io
 import math
+import re
 import unicodedata
 from datetime import datetime
 
@@ -276,6 +277,34 @@ def test_hot_enrollment_partition_is_split_in_the_report_join(spark, sf_mid):
     assert "SortMergeJoin(skew=true)" in plan
 
 
+@pytest.mark.parametrize("check", [quality.orphan_attendance])
+def test_rows_of_a_hot_enrollment_are_split_when_its_id_is_looked_up(spark, check):
+    settings = {"spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+                "spark.sql.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.shuffle.partitions": "16",
+                "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        attendance = spark.range(0, 40_000, 1, 8).selectExpr(
+            "concat('A', id) attendance_id", "concat('E', if(id % 2 = 0, 0, id % 900)) enrollment_id",
+            "id % 16 week_id", "1L semester_id", "id % 2 is_present")
+        enrollments = spark.range(0, 800, 1, 2).selectExpr(
+            "concat('E', id) enrollment_id", "concat('S', id) student_id", "'C1' course_id")
+        df = check(attendance, enrollments)
+        rows = df.collect()
+        plan = explained(df)
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+    assert "SortMergeJoin(skew=true)" in plan
+    orphans = [r for r in rows if "reasons" not in r or "orphan" in r["reasons"]]
+    assert len(orphans) == sum(i % 2 == 1 and i % 900 >= 800 for i in range(40_000))
+
+
 def test_report_changes_pairs_rows_by_key(spark):
     schema = "semester_id long, week_id long, course_name string, attendance_pct double"
     old = spark.createDataFrame([(1, 1, "Art", 50.0), (1, 2, "Art", 75.0), (1, 1, "Math", 10.0)], schema)
