@@ -150,7 +150,8 @@ def course_enrollment_counts(courses: DataFrame, enrollments: DataFrame) -> Data
 def orphan_attendance(attendance: DataFrame, enrollments: DataFrame) -> DataFrame:
     """Distinct attendance rows whose enrollment id matches no enrollment (null included).
 
-    Orphans are few, so only they are made distinct.
+    Orphans are few, so only they are made distinct. The known ids may repeat: made distinct, they
+    would keep Spark from splitting the rows of a hot enrollment among tasks.
     """
     known = enrollments.select("enrollment_id")
     orphans = attendance.join(known, "enrollment_id", "left_anti")
@@ -296,7 +297,9 @@ def quarantine_reasons(attendance: DataFrame, enrollments: DataFrame) -> DataFra
     """
     att = contract_columns(distinct_rows(attendance, cluster_by=["attendance_id"]), "attendance")
     att = att.withColumn("_versions", F.count(F.lit(1)).over(Window.partitionBy("attendance_id")))
-    known = enrollments.select("enrollment_id").distinct().withColumn("_known", F.lit(True))
+    # Dealt out anew, the ids are shuffled for the join itself; only then can Spark split the rows
+    # of a hot enrollment among tasks.
+    known = enrollments.select("enrollment_id").distinct().withColumn("_known", F.lit(True)).hint("rebalance")
     flagged = att.join(known, "enrollment_id", "left")
     reasons = F.array(
         F.when(F.col("week_id").isNull(), F.lit("null_week")),

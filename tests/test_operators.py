@@ -277,7 +277,7 @@ def test_hot_enrollment_partition_is_split_in_the_report_join(spark, sf_mid):
     assert "SortMergeJoin(skew=true)" in plan
 
 
-@pytest.mark.parametrize("check", [quality.orphan_attendance])
+@pytest.mark.parametrize("check", [quality.orphan_attendance, quality.quarantine_reasons])
 def test_rows_of_a_hot_enrollment_are_split_when_its_id_is_looked_up(spark, check):
     settings = {"spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
                 "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
