@@ -305,6 +305,12 @@ def test_rows_of_a_hot_enrollment_are_split_when_its_id_is_looked_up(spark, chec
     assert len(orphans) == sum(i % 2 == 1 and i % 900 >= 800 for i in range(40_000))
 
 
+def test_snapshots_are_compared_and_merged_after_one_shuffle(spark):
+    rows = spark.createDataFrame([("A1", "E1", 1), ("A2", "E1", 2)], "id string, enrollment string, week long")
+    for frame in (snapshots.snapshot_diff(rows, rows, "id"),):
+        assert explained(frame).count("Arguments: hashpartitioning") == 1
+
+
 def test_report_changes_pairs_rows_by_key(spark):
     schema = "semester_id long, week_id long, course_name string, attendance_pct double"
     old = spark.createDataFrame([(1, 1, "Art", 50.0), (1, 2, "Art", 75.0), (1, 1, "Math", 10.0)], schema)
