@@ -307,7 +307,7 @@ def test_rows_of_a_hot_enrollment_are_split_when_its_id_is_looked_up(spark, chec
 
 def test_snapshots_are_compared_and_merged_after_one_shuffle(spark):
     rows = spark.createDataFrame([("A1", "E1", 1), ("A2", "E1", 2)], "id string, enrollment string, week long")
-    for frame in (snapshots.snapshot_diff(rows, rows, "id"),):
+    for frame in (snapshots.snapshot_diff(rows, rows, "id"), snapshots.upsert_by_key(rows, rows, "id")):
         assert explained(frame).count("Arguments: hashpartitioning") == 1
 
 
