@@ -311,6 +311,17 @@ def test_snapshots_are_compared_and_merged_after_one_shuffle(spark):
         assert explained(frame).count("Arguments: hashpartitioning") == 1
 
 
+def test_students_are_counted_from_one_cell_for_each_enrollment_and_semester(spark):
+    attendance = spark.createDataFrame([(f"A{i}", "E1", i, 1, i % 2) for i in range(6)] + [("A9", "E2", 1, 1, 0)],
+                                       "attendance_id string, enrollment_id string, week_id long, semester_id long, is_present long")
+    enrollments = spark.createDataFrame([("E1", "S1", "C1"), ("E1", "S1", "C1"), ("E2", "S2", "C1")],
+                                        "enrollment_id string, student_id string, course_id string")
+    courses = spark.createDataFrame([("C1", "Art")], "course_id string, course_name string")
+    df = report.distinct_students_per_course(attendance, enrollments, courses)
+    assert [tuple(r) for r in df.collect()] == [(1, "Art", 2, 1)]
+    assert re.search(r"hashpartitioning\(enrollment_id#\d+, ", explained(df))
+
+
 def test_report_changes_pairs_rows_by_key(spark):
     schema = "semester_id long, week_id long, course_name string, attendance_pct double"
     old = spark.createDataFrame([(1, 1, "Art", 50.0), (1, 2, "Art", 75.0), (1, 1, "Math", 10.0)], schema)
