@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .tables import Workspace, read_table, text_bytes
-from .text_blocks import Block, blocks, byte_class, mix
+from .text_blocks import COUNTING_BLOCK_BYTES, Block, blocks, byte_class, mix
 
 MOST_WORDS = 4
 MIN_COUNT = 30
@@ -80,7 +80,7 @@ def _with_frequent(held: np.ndarray | None, source: DataFrame, sizes: tuple[int,
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lang = batch.column(2).to_numpy().view(np.uint64)
-            for low, high, block in blocks(batch.column(1)):
+            for low, high, block in blocks(batch.column(1), COUNTING_BLOCK_BYTES):
                 words = _Words(block, lang[low:high])
                 found = np.concatenate([words.phrases(n)[words.candidates(n, held)] for n in sizes]) >> np.uint64(32)
                 found, n = np.unique(found.astype(np.uint32), return_counts=True)
@@ -111,7 +111,7 @@ def phrase_counts(docs: DataFrame, most_words: int = MOST_WORDS, min_count: int
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lang = batch.column(2).to_numpy().view(np.uint64)
-            for low, high, block in blocks(batch.column(1)):
+            for low, high, block in blocks(batch.column(1), COUNTING_BLOCK_BYTES):
                 words = _Words(block, lang[low:high])
                 names = batch.column(0).slice(low, high - low)
                 total = np.bincount(words.text, minlength=high - low)

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .tables import fold, read_table, text_bytes
-from .text_blocks import LETTERS_AND_DIGITS, Block, blocks, mix, ranges
+from .text_blocks import COUNTING_BLOCK_BYTES, LETTERS_AND_DIGITS, Block, blocks, mix, ranges
 
 MAX_DOCUMENTS = 20_000
 KEY_BITS = 21
@@ -111,7 +111,7 @@ def fit_language_model(docs: DataFrame, max_documents: int = MAX_DOCUMENTS, id_c
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             names = np.array(batch.column(0).to_pylist(), object)
-            for low, high, block in blocks(batch.column(1)):
+            for low, high, block in blocks(batch.column(1), COUNTING_BLOCK_BYTES):
                 starts, ends = block.words(_WORD)
                 labels, number = np.unique(names[low:high], return_inverse=True)
                 lang = number[block.text_of(starts)]

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .tables import read_table
-from .text_blocks import BLOCK_BYTES, Block, blocks, lists, ranges
+from .text_blocks import Block, blocks, lists, ranges
 
 MODEL_FILE = "piece_bpe_32k.model"
 SPACE_SIGN = "▁"
@@ -274,27 +274,68 @@ def _encoder(shared: Broadcast) -> Encoder:
     return Encoder(shared.value)
 
 
+def _encoded(batches: Iterator[pa.RecordBatch], shared: Broadcast, names: list[str]) -> Iterator[pa.RecordBatch]:
+    """The batches with the ids of each text in the place of the last column."""
+    encoder = _encoder(shared)
+    for batch in batches:
+        texts = batch.column(len(names) - 1)
+        missing = texts.is_null().to_numpy(zero_copy_only=False)
+        for low, high, block in blocks(texts, lower=False):
+            ids, counts = encoder.encode(block)
+            kept = [column.slice(low, high - low) for column in batch.columns[:-1]]
+            yield pa.RecordBatch.from_arrays([*kept, lists(ids, counts, pa.int32(), missing[low:high])], names)
+
+
+def _decode(known: PieceModel, column: pa.ListArray) -> pa.Array:
+    ids = column.flatten().to_numpy()
+    length = known.lengths[ids]
+    data = known.bytes[ranges(known.starts[ids], length)]
+    counts = column.value_lengths().fill_null(0).to_numpy()
+    ends = np.append(0, np.cumsum(length))[np.append(0, np.cumsum(counts))]
+    # Each text was given one space to begin with.
+    inner = np.ones(len(data), bool)
+    inner[ends[:-1][np.diff(ends) > 0]] = False
+    offsets = np.append(0, np.cumsum(inner))[ends]
+    texts = pa.LargeBinaryArray.from_buffers(
+        pa.large_binary(), len(column), [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data[inner])])
+    return pc.if_else(column.is_null(), None, texts).cast(pa.binary())
+
+
+def _decoded(batches: Iterator[pa.RecordBatch], shared: Broadcast, at: int, names: list[str]) -> Iterator[pa.RecordBatch]:
+    """The first columns of the batches, and as the last one the texts of the ids in column ``at``."""
+    for batch in batches:
+        total = np.append(0, np.cumsum(batch.column(at).value_lengths().fill_null(0).to_numpy()))
+        low = 0
+        while low < batch.num_rows:
+            high = max(low + 1, int(np.searchsorted(total, total[low] + DECODED_IDS, "right")) - 1)
+            part = batch.slice(low, min(high, batch.num_rows) - low)
+            yield pa.RecordBatch.from_arrays(
+                [*part.columns[:len(names) - 1], _decode(shared.value, part.column(at))], names)
+            low = high
+
+
 def encode_texts(docs: DataFrame, model: PieceModel, keep: tuple[str, ...] = ("doc_id",),
-                 text_column: str = "text", ids_column: str = "piece_ids") -> DataFrame:
-    """The columns ``keep`` and the ids of each text."""
+                 text_column: str = "text", ids_column: str = "piece_ids", decoded_column: str | None = None) -> DataFrame:
+    """The columns ``keep`` and the ids of each text.
+
+    With ``decoded_column`` the same tasks decode the ids again, as :func:`decode_texts` does. One
+    Python worker for each task then does both.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     text = F.col(text_column).cast("string")
     led = F.when(text == "", "").otherwise(F.concat(F.lit(" "), F.replace(text, F.lit(SPACE_SIGN), F.lit(" "))))
     source = docs.select(*keep, led.cast("binary").alias(ids_column))
+    names = [*keep, ids_column]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(shared)
-        for batch in batches:
-            texts = batch.column(len(keep))
-            missing = texts.is_null().to_numpy(zero_copy_only=False)
-            for low, high, block in blocks(texts, BLOCK_BYTES // 2, lower=False):
-                ids, counts = encoder.encode(block)
-                column = lists(ids, counts, pa.int32(), missing[low:high])
-                kept = [batch.column(i).slice(low, high - low) for i in range(len(keep))]
-                yield pa.RecordBatch.from_arrays([*kept, column], [*keep, ids_column])
+        encoded = _encoded(batches, shared, names)
+        return _decoded(encoded, shared, len(keep), [*names, decoded_column]) if decoded_column else encoded
 
-    kinds = [f"`{f.name}` {f.dataType.simpleString()}" for f in source.schema[:-1]]
-    return source.mapInArrow(run, ", ".join([*kinds, f"`{ids_column}` array<int>"]))
+    kinds = [f"`{f.name}` {f.dataType.simpleString()}" for f in source.schema[:-1]] + [f"`{ids_column}` array<int>"]
+    if not decoded_column:
+        return source.mapInArrow(run, ", ".join(kinds))
+    return source.mapInArrow(run, ", ".join([*kinds, f"`{decoded_column}` binary"])) \
+        .withColumn(decoded_column, F.col(decoded_column).cast("string"))
 
 
 def decode_texts(encoded: DataFrame, model: PieceModel, keep: tuple[str, ...] = ("doc_id",),
@@ -304,30 +345,8 @@ def decode_texts(encoded: DataFrame, model: PieceModel, keep: tuple[str, ...] =
     source = encoded.select(*dict.fromkeys([*keep, ids_column]))
     at = source.columns.index(ids_column)
 
-    def decode(known: PieceModel, column: pa.ListArray) -> pa.Array:
-        ids = column.flatten().to_numpy()
-        length = known.lengths[ids]
-        data = known.bytes[ranges(known.starts[ids], length)]
-        counts = column.value_lengths().fill_null(0).to_numpy()
-        ends = np.append(0, np.cumsum(length))[np.append(0, np.cumsum(counts))]
-        # Each text was given one space to begin with.
-        inner = np.ones(len(data), bool)
-        inner[ends[:-1][np.diff(ends) > 0]] = False
-        offsets = np.append(0, np.cumsum(inner))[ends]
-        texts = pa.LargeBinaryArray.from_buffers(
-            pa.large_binary(), len(column), [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data[inner])])
-        return pc.if_else(column.is_null(), None, texts).cast(pa.binary())
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            total = np.append(0, np.cumsum(batch.column(at).value_lengths().fill_null(0).to_numpy()))
-            low = 0
-            while low < batch.num_rows:
-                high = max(low + 1, int(np.searchsorted(total, total[low] + DECODED_IDS, "right")) - 1)
-                part = batch.slice(low, min(high, batch.num_rows) - low)
-                yield pa.RecordBatch.from_arrays(
-                    [*part.columns[:len(keep)], decode(shared.value, part.column(at))], [*keep, text_column])
-                low = high
+        return _decoded(batches, shared, at, [*keep, text_column])
 
     kinds = [f"`{c}` {source.schema[c].dataType.simpleString()}" for c in keep]
     decoded = source.mapInArrow(run, ", ".join([*kinds, f"`{text_column}` binary"]))
@@ -343,8 +362,7 @@ def encoded_and_decoded(docs: DataFrame, model: PieceModel) -> DataFrame:
     """Ids of every document and whether decoding them gives back its text."""
     text = F.replace(F.col("text").cast("string"), F.lit(SPACE_SIGN), F.lit(" "))
     marked = docs.select("doc_id", "text", F.xxhash64(text).alias("before"))
-    encoded = encode_texts(marked, model, ("doc_id", "before"))
-    again = decode_texts(encoded, model, ("doc_id", "before", "piece_ids"))
+    again = encode_texts(marked, model, ("doc_id", "before"), decoded_column="text")
     return again.select("doc_id", F.coalesce(F.size("piece_ids"), F.lit(0)).alias("n_pieces"), "piece_ids",
                         (F.xxhash64("text") == F.col("before")).alias("round_trip"))
 

@@ -1,7 +1,7 @@
 """Vectorised work on text columns inside Spark tasks.
 
-A task sees its rows as Arrow batches. ``blocks`` cuts a batch into runs of whole texts of a few
-megabytes, so the memory of a task depends on the block size and on its longest text, never on
+A task sees its rows as Arrow batches. ``blocks`` cuts a batch into short runs of whole
+texts, so the memory of a task depends on the block size and on its longest text, never on
 the table. A ``Block`` finds words and hashes any span of bytes without a Python loop over rows.
 """
 
@@ -15,7 +15,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 2 << 20
+# A worker needs up to a hundred bytes for each byte of its block, and an executor has many workers.
+BLOCK_BYTES = 1 << 19
+# Counts that are shuffled are first summed over a block, so larger ones send fewer rows.
+COUNTING_BLOCK_BYTES = 2 << 20
 _TRIM = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -98,7 +101,7 @@ class Block:
 
     def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """64-bit hashes of byte spans, never 0; A-Z count as a-z if the block is ``lower``."""
-        powers, inverse = _powers(1 << max(21, int(len(self.data) + 1).bit_length()))
+        powers, inverse = _powers(1 << max(BLOCK_BYTES.bit_length() - 1, int(len(self.data) + 1).bit_length()))
         if self._sums is None:
             values = mix(np.arange(1, 257, dtype=np.uint64) * _ODD)
             values = values[LOWER] if self.lower else values

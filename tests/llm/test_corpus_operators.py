@@ -6,8 +6,10 @@ import collections
 import os
 import random
 import re
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from rollcall.llm import (conversations, decontamination, jaccard_join, language
                           repeated_text, slots, toxicity)
 from rollcall.llm.components import connected_components
 from rollcall.llm.tables import Workspace
+from rollcall.llm.text_blocks import blocks
 from rollcall.session import new_work_dir
 
 DOCS = "doc_id long, text string, n_words string, spans int, id string, gone string"
@@ -131,6 +134,22 @@ def test_benchmark_passages_match_brute_force(spark, corpus):
     assert decontamination.drop_contaminated(table(spark, corpus), benchmark.limit(0)).count() == len(corpus)
 
 
+def test_a_worker_needs_little_memory_beside_its_batch():
+    rnd = random.Random(7)
+    words = ["word%d" % i for i in range(900)]
+    texts = pa.array([" ".join(rnd.choices(words, k=400)).encode() for _ in range(1500)], pa.binary())
+    passages = decontamination.Passages(np.array([1]), pa.array([" ".join(words).encode()], pa.binary()), 10)
+    tracemalloc.start()
+    try:
+        for _, _, block in blocks(texts):
+            decontamination._matches(passages, block, None)
+            jaccard_join.signatures(*jaccard_join.shingle_sets(block))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 64 << 20
+
+
 def test_repeated_bytes_match_brute_force(spark, corpus):
     rows = corpus + [(None, corpus[0][1]), (7, corpus[90][1])]
     first = {}
@@ -245,6 +264,12 @@ def test_pieces_equal_the_library_and_round_trip(spark, corpus):
     assert {r.doc_id: r.text for r in pieces.decode_texts(encoded, model).collect()} == dict(rows)
 
 
+def test_encoding_and_decoding_share_a_worker(spark, corpus):
+    checked = pieces.encoded_and_decoded(table(spark, corpus), pieces.default_model())
+    assert checked._jdf.queryExecution().executedPlan().toString().count("MapInArrow") == 1
+    assert all(r.round_trip or r.piece_ids is None for r in checked.collect())
+
+
 def test_shards_are_balanced_and_rebalancing_moves_little(spark, corpus):
     dealt = slots.shard_records(table(spark, corpus), shards=4)
     rows = dealt.collect()
