@@ -10,12 +10,15 @@ from datetime import datetime, timezone
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from rollcall.entities import ENTITIES
 from rollcall.operators.landing import MissingSnapshot
 from rollcall.operators.quality import ContractViolation
 from rollcall.plans import pipeline_jobs
 from rollcall.plans.pipeline import REPORT_TABLE, EmptySnapshot, PipelineConfig, csv_loader, run_pipeline
+from rollcall.session import new_work_dir
+from rollcall.sources import fs
 from rollcall.sources.jdbc import read_jdbc_table
 from rollcall.sources.listing import list_landing
 from rollcall.sources.tables import TableStore
@@ -248,6 +251,16 @@ def test_command_line_run_and_job(spark, capsys, sf_small):
     assert spark.read.parquet(out).count() > 0
 
 
+def test_stored_tables_are_compressed_well(spark):
+    root = new_work_dir(spark, "codec")
+    store, rows = TableStore(spark, root), spark.range(5).withColumn("part", F.lit(1))
+    store.replace(rows, "whole")
+    store.append(rows, "whole")
+    store.replace_partitions(rows, "parts", ("part",))
+    files = [path for path, *_ in fs.glob_status(spark, f"{root}/whole/*.parquet") + fs.glob_status(spark, f"{root}/parts/*/*.parquet")]
+    assert files and all(path.endswith(".zstd.parquet") for path in files)
+
+
 def test_published_layers_hold_what_was_stored(spark, sf_small):
     target = pipeline_jobs.embedded_database()
     pipeline_jobs.publish_layers_to_database(spark, sf_small, target)
