@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import re
 from datetime import date, datetime
 
 from pyspark.sql import functions as F
@@ -125,3 +126,11 @@ def test_clean_and_quarantined_rows_are_two_tables(spark):
         "b": ["null_week"], "c": ["bad_flag", "orphan"]}
     clean, quarantined = quality_jobs.split_attendance(store, rows.limit(0), enrollments)
     assert clean.count() == quarantined.count() == 0
+
+
+def test_month_ends_shuffle_attendance_once_to_meet_later_files(spark, sf_small, monkeypatch):
+    seen, versions = [], backfill.month_end_versions
+    monkeypatch.setattr(backfill, "month_end_versions", lambda current, *rest: seen.append(current) or versions(current, *rest))
+    change_jobs.store_month_end_reports(spark, sf_small, TableStore(spark, new_work_dir(spark, "once")), "report")
+    plan = seen[0]._jdf.queryExecution().executedPlan().toString()
+    assert re.findall(r"hashpartitioning\((.*?)#\d+, \d+\)", plan) == ["attendance_id"]
