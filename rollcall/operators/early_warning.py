@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.operators.core import contract_columns, distinct_rows, presence_rule
+from rollcall.session import reliable_checkpoint
 
 EARLY_WEEKS = (1, 8)
 LATE_WEEKS = (9, 16)
@@ -50,9 +51,10 @@ def fit_early_warning(counts: DataFrame) -> PipelineModel:
     """Learn from :func:`half_semester_counts` of a finished semester; every enrollment weighs the same.
 
     Two invented enrollments, one that always attends and one that never does, make the model
-    defined even for an empty semester.
+    defined even for an empty semester. The histogram is stored, because fitting reads it several times.
     """
-    usual = counts.where("early_rows > 0 AND late_rows > 0").groupBy(*_COUNTS).agg(F.count("*").cast("double").alias("weight"))
+    usual = reliable_checkpoint(counts.where("early_rows > 0 AND late_rows > 0").groupBy(*_COUNTS).agg(
+        F.count("*").cast("double").alias("weight")))
     ends = counts.sparkSession.createDataFrame([(8, n, 4, n // 2, 8, n, 1.0) for n in (0, 8)], usual.schema)
     histogram = usual.union(ends).withColumn("late_share", F.col("late_present") / F.col("late_rows"))
     histogram = histogram.coalesce(1).sortWithinPartitions(*_COUNTS)

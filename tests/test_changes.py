@@ -49,6 +49,19 @@ def test_early_warning_beats_the_mean_and_never_sees_late_weeks(spark, tmp_path)
     assert scores(changed + odd, "changed") == got
 
 
+def test_early_warning_reads_the_finished_semester_once(spark):
+    rows = spark.createDataFrame(_semester(random.Random(5), 1, 40), ATTENDANCE).coalesce(1)
+    read = spark.sparkContext.accumulator(0)
+
+    def seen(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    early_warning.fit_early_warning(early_warning.half_semester_counts(rows.mapInArrow(seen, ATTENDANCE), 1))
+    assert read.value == 40 * 16
+
+
 def test_early_warning_without_a_finished_semester(spark):
     nothing = early_warning.half_semester_counts(spark.createDataFrame([], ATTENDANCE), 1)
     now = early_warning.half_semester_counts(spark.createDataFrame([("a", "E", 1, 2, 1)], ATTENDANCE), 2)
