@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollcall.functions import rounded_percentage
+from rollcall.operators.core import broadcast_if_small
 
 MIN_STUDENTS = 5
 _TERM = ("semester_id", "course_name")
@@ -29,7 +30,7 @@ def hide_small_groups(counts: DataFrame, min_students: int = MIN_STUDENTS) -> Da
     terms = counts.groupBy(*_TERM, "student_id").agg(*sums) \
         .groupBy(*_TERM).agg(F.count("student_id").alias("students"), *sums)
     small = F.col("students") < min_students
-    exposed = counts.join(weeks.where(small).select(*_TERM, "week_id"), [*_TERM, "week_id"]) \
+    exposed = counts.join(broadcast_if_small(weeks.where(small).select(*_TERM, "week_id")), [*_TERM, "week_id"]) \
         .groupBy(*_TERM).agg((F.count_distinct("student_id") < min_students).alias("_exposed"))
     # The smallest week that is not small itself comes first.
     order = Window.partitionBy(*_TERM).orderBy(small, "students", "week_id")

@@ -322,6 +322,25 @@ def test_students_are_counted_from_one_cell_for_each_enrollment_and_semester(spa
     assert re.search(r"hashpartitioning\(enrollment_id#\d+, ", explained(df))
 
 
+def _one_class(spark):
+    """Made-up rows: one enrollment with a repeated row, missing labels, and one of another student."""
+    attendance = spark.createDataFrame(
+        [("A1", "E1", 1, 1, 1), ("A1", "E1", 1, 1, 1), ("A2", "E1", None, 1, 0), ("A3", "E1", 0, 1, 1), ("A4", "E2", 1, 1, None)], ATT)
+    enrollments = spark.createDataFrame([("E1", "S1", "C1"), ("E2", "S2", "C1")],
+                                        "enrollment_id string, student_id string, course_id string")
+    return attendance, enrollments, spark.createDataFrame([("C1", "Art")], "course_id string, course_name string")
+
+
+def test_weeks_of_a_student_stay_together_when_counted(spark):
+    by = ("semester_id", "course_name", "week_id", "student_id")
+    df = report.report_input_counts(*_one_class(spark), by, report.LABELS, ("student_id",),
+                                    cluster_by=("semester_id", "course_name", "student_id"))
+    assert sorted(tuple(r) for r in df.collect()) == [
+        (1, "Art", 0, "S1", 1, 1, 2), (1, "Art", 1, "S1", 1, 0, 1), (1, "Art", 1, "S2", 1, 0, 1)]
+    assert re.search(r"hashpartitioning\(semester_id#\d+L?, course_name#\d+, student_id#\d+,", explained(df))
+    assert not re.search(r"hashpartitioning\(semester_id#\d+L?, course_name#\d+, week_id", explained(df))
+
+
 def test_report_changes_pairs_rows_by_key(spark):
     schema = "semester_id long, week_id long, course_name string, attendance_pct double"
     old = spark.createDataFrame([(1, 1, "Art", 50.0), (1, 2, "Art", 75.0), (1, 1, "Math", 10.0)], schema)
