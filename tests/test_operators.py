@@ -331,6 +331,14 @@ def _one_class(spark):
     return attendance, enrollments, spark.createDataFrame([("C1", "Art")], "course_id string, course_name string")
 
 
+@pytest.mark.parametrize("mart, expected", [
+    (report.course_semester_attendance, [(1, "Art", 4, 3, 75.0)])])
+def test_term_marts_join_rows_unsorted(spark, mart, expected):
+    df = mart(*_one_class(spark))
+    assert sorted(tuple(r) for r in df.collect()) == expected
+    assert "ShuffledHashJoin" in explained(df) and "SortMergeJoin" not in explained(df)
+
+
 def test_weeks_of_a_student_stay_together_when_counted(spark):
     by = ("semester_id", "course_name", "week_id", "student_id")
     df = report.report_input_counts(*_one_class(spark), by, report.LABELS, ("student_id",),
