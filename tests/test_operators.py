@@ -332,7 +332,8 @@ def _one_class(spark):
 
 
 @pytest.mark.parametrize("mart, expected", [
-    (report.course_semester_attendance, [(1, "Art", 4, 3, 75.0)])])
+    (report.course_semester_attendance, [(1, "Art", 4, 3, 75.0)]),
+    (report.student_course_load, [("S1", 1, 1, 1), ("S2", 1, 1, 1)])])
 def test_term_marts_join_rows_unsorted(spark, mart, expected):
     df = mart(*_one_class(spark))
     assert sorted(tuple(r) for r in df.collect()) == expected
