@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rollcall.entities import read_table
-from rollcall.operators import landing, quality, report, sampling, snapshots
+from rollcall.operators import core, landing, quality, report, sampling, snapshots
 from rollcall.operators.ordering import with_position
 from rollcall.plans import report_jobs
 
@@ -331,6 +331,13 @@ def _one_class(spark):
     return attendance, enrollments, spark.createDataFrame([("C1", "Art")], "course_id string, course_name string")
 
 
+def test_rows_of_an_enrollment_are_joined_to_their_course_unsorted(spark):
+    attendance, enrollments, courses = _one_class(spark)
+    df = core.join_courses(core.join_enrollments(attendance, enrollments), courses)
+    assert df.count() == 4
+    assert "ShuffledHashJoin" in explained(df) and "SortMergeJoin" not in explained(df)
+
+
 @pytest.mark.parametrize("mart, expected", [
     (report.course_semester_attendance, [(1, "Art", 4, 3, 75.0)]),
     (report.student_course_load, [("S1", 1, 1, 1), ("S2", 1, 1, 1)])])
