@@ -17,6 +17,7 @@ from rollcall.entities import read_table
 from rollcall.operators import core, landing, quality, report, sampling, snapshots
 from rollcall.operators.ordering import with_position
 from rollcall.plans import report_jobs
+from rollcall.plans.pipeline import build_ods_layer
 
 ATT = "attendance_id string, enrollment_id string, week_id bigint, semester_id bigint, is_present bigint"
 
@@ -357,6 +358,13 @@ def test_weeks_of_a_student_stay_together_when_counted(spark):
     assert not re.search(r"hashpartitioning\(semester_id#\d+L?, course_name#\d+, week_id", explained(df))
 
 
+def test_stored_layers_keep_rows_with_close_ids_together(spark):
+    attendance, enrollments, _ = _one_class(spark)
+    ods = build_ods_layer({"attendance": attendance, "enrollments": enrollments})
+    assert [frame.count() for frame in ods.values()] == [4, 2]
+    assert all("rangepartitioning" in explained(frame) for frame in ods.values())
+
+
 def test_report_changes_pairs_rows_by_key(spark):
     schema = "semester_id long, week_id long, course_name string, attendance_pct double"
     old = spark.createDataFrame([(1, 1, "Art", 50.0), (1, 2, "Art", 75.0), (1, 1, "Math", 10.0)], schema)
