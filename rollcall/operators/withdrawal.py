@@ -24,17 +24,17 @@ def record_versions(current: DataFrame, arrived: DataFrame, key: str = "attendan
     ``current`` is the stored table before any file. ``arrived`` holds the rows that files brought,
     with ``path``, ``modified_at`` and the flag ``faulty``. Files are ordered by time, then path.
     """
-    stamp, same_key = F.struct("modified_at", "path"), Window.partitionBy(key)
-    rows = arrived.withColumn("_last", F.max(stamp).over(same_key)) \
+    new = coerce_flag(arrived)
+    stood = current.select("*", *(F.lit(None).cast(new.schema[c].dataType).alias(c) for c in ("path", "modified_at", "faulty")))
+    # Ranges of keys are made once for all steps, and keep rows small to shuffle and to store.
+    rows = stood.unionByName(new).repartitionByRange(key)
+    # Rows from before any file have no stamp: they count where no file, or no good file, names their key.
+    stamp, same_key = F.when(F.col("path").isNotNull(), F.struct("modified_at", "path")), Window.partitionBy(key)
+    return rows.withColumn("_last", F.max(stamp).over(same_key)) \
         .withColumn("_last_good", F.max(F.when(~F.col("faulty"), stamp)).over(same_key)) \
-        .withColumn("before", stamp == F.col("_last")) \
-        .withColumn("after", F.coalesce(stamp == F.col("_last_good"), F.lit(False))).where("before OR after") \
+        .withColumn("before", stamp.eqNullSafe(F.col("_last"))) \
+        .withColumn("after", stamp.eqNullSafe(F.col("_last_good"))).where("before OR after") \
         .drop("_last", "_last_good", "modified_at", "path", "faulty")
-    # Rows from before any file count where no file, or later no good file, names their key.
-    named = arrived.groupBy(key).agg(F.bool_and("faulty").alias("_only_faulty"))
-    stood = current.join(named, key, "left").withColumn("before", F.col("_only_faulty").isNull()) \
-        .withColumn("after", F.coalesce("_only_faulty", F.lit(True))).where("before OR after").drop("_only_faulty")
-    return stood.unionByName(coerce_flag(rows))
 
 
 def report_before_and_after(versions: DataFrame, enrollments: DataFrame, courses: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from datetime import date, datetime
 
 from pyspark.sql import functions as F
 
-from rollcall.operators import backfill, early_warning, erasure
+from rollcall.operators import backfill, early_warning, erasure, withdrawal
 from rollcall.plans import change_jobs, quality_jobs
 from rollcall.session import new_work_dir
 from rollcall.sources.fs import glob_status
@@ -147,3 +147,22 @@ def test_month_ends_shuffle_attendance_once_to_meet_later_files(spark, sf_small,
     change_jobs.store_month_end_reports(spark, sf_small, TableStore(spark, new_work_dir(spark, "once")), "report")
     plan = seen[0]._jdf.queryExecution().executedPlan().toString()
     assert re.findall(r"hashpartitioning\((.*?)#\d+, \d+\)", plan) == ["attendance_id"]
+
+
+def test_withdrawn_records_get_back_what_counted_before(spark):
+    stored = "attendance_id string, enrollment_id string, week_id long, semester_id long, is_present boolean"
+    current = spark.createDataFrame([("a", "E", 1, 1, True), ("a", "E", 1, 1, True), ("b", "E", 1, 1, True), ("c", "E", 1, 1, True)], stored)
+    # The second file is faulty: it overwrote b and c and brought d.
+    early, late = datetime(2024, 1, 1), datetime(2024, 1, 2)
+    arrived = spark.createDataFrame(
+        [("f1", "c", "E", 2, 1, 1, early, False), ("f2", "b", "E", 1, 1, 0, late, True), ("f2", "b", "E", 1, 1, 0, late, True),
+         ("f2", "c", "E", 1, 1, 0, late, True), ("f2", "d", "E", 1, 1, None, late, True)],
+        f"path string, {ATTENDANCE}, modified_at timestamp, faulty boolean")
+    versions = withdrawal.record_versions(current, arrived)
+    # One layout by ranges serves all steps, so the rows stay small to shuffle and to store.
+    plan = versions._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"rangepartitioning\(attendance_id", plan)) == 1
+    assert not re.findall(r"hashpartitioning\(attendance_id#\d+, \d+\)", plan)
+    assert sorted((r.attendance_id, r.week_id, r.is_present, r.before, r.after) for r in versions.collect()) == [
+        ("a", 1, True, True, True), ("a", 1, True, True, True), ("b", 1, False, True, False), ("b", 1, True, False, True),
+        ("c", 1, False, True, False), ("c", 2, True, False, True), ("d", 1, True, True, False)]
